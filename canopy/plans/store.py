@@ -3,7 +3,7 @@
 Layout under one root folder:
     state/batch_id=N/    full lineage state after batch N
     changes/batch_id=N/  the rows batch N changed (the changelog)
-    commits/             one small file per committed batch: (batch_id)
+    commits/             one small file per committed batch
 
 A batch is applied by reading the state of the latest committed batch before it,
 writing its state and changelog partition (overwriting any leftovers of a failed
@@ -14,62 +14,43 @@ never see a half-written batch because they follow the commit records.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from canopy.operators.incremental import apply_edges, empty_state
 from canopy.sources.schemas import LINEAGE, LINEAGE_STATE
-from pyspark.sql import types as T
-
-_COMMITS = T.StructType([T.StructField("batch_id", T.LongType())])
+from canopy.streaming.commits import BatchCommits
 
 
 class LineageStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def _state_path(self, batch_id: int) -> str:
-        return f"{self.root}/state/batch_id={batch_id}"
-
-    def _changes_path(self, batch_id: int) -> str:
-        return f"{self.root}/changes/batch_id={batch_id}"
+        self.commits = BatchCommits(spark, self.root)
 
     def committed(self) -> list[int]:
-        try:
-            rows = self.spark.read.schema(_COMMITS).parquet(f"{self.root}/commits").distinct().collect()
-        except AnalysisException:
-            return []
-        return sorted(r.batch_id for r in rows)
+        return self.commits.committed()
 
     def state(self, before: int | None = None) -> DataFrame:
         """State after the latest committed batch (before ``before`` if given)."""
         ids = [b for b in self.committed() if before is None or b < before]
         if not ids:
             return empty_state(self.spark)
-        return self.spark.read.schema(LINEAGE_STATE).parquet(self._state_path(ids[-1]))
+        return self.spark.read.schema(LINEAGE_STATE).parquet(self.commits.partition("state", ids[-1]))
 
     def lineage(self) -> DataFrame:
+        """The current lineage table: (node_id, parents, status)."""
         return self.state().select(*LINEAGE.fieldNames())
 
     def changelog(self) -> DataFrame:
         """All committed changelog partitions: (batch_id, node_id, parents, status)."""
-        ids = self.committed()
-        if not ids:
-            return self.spark.createDataFrame([], T.StructType([T.StructField("batch_id", T.LongType())] + LINEAGE.fields))
-        paths = [self._changes_path(b) for b in ids]
-        df = self.spark.read.schema(LINEAGE).option("basePath", f"{self.root}/changes").parquet(*paths)
-        return df.select(F.col("batch_id").cast("bigint"), *LINEAGE.fieldNames())
+        return self.commits.read("changes", LINEAGE)
 
     def apply(self, batch_id: int, edges: DataFrame, **resolve_opts) -> bool:
         """Apply one edge batch; returns False when the batch was already committed."""
         if batch_id in self.committed():
             return False
         new_state, changes = apply_edges(self.state(before=batch_id), edges, **resolve_opts)
-        new_state.write.mode("overwrite").parquet(self._state_path(batch_id))
-        changes.write.mode("overwrite").parquet(self._changes_path(batch_id))
-        self.spark.createDataFrame([(batch_id,)], _COMMITS).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/commits"
-        )
+        new_state.write.mode("overwrite").parquet(self.commits.partition("state", batch_id))
+        changes.write.mode("overwrite").parquet(self.commits.partition("changes", batch_id))
+        self.commits.commit(batch_id)
         return True

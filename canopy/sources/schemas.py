@@ -98,3 +98,11 @@ REJECTS = T.StructType([
     T.StructField("node_id", _S),
     T.StructField("reason", _S),
 ])
+
+# Edge-log rows that cannot become nodes, with the reason.
+EDGE_REJECTS = T.StructType([
+    T.StructField("seq", _L),
+    T.StructField("child_id", _S),
+    T.StructField("parent_id", _S),
+    T.StructField("reason", _S),
+])
