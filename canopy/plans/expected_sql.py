@@ -246,3 +246,39 @@ SELECT a.node_id, a.parents, a.status FROM after a LEFT JOIN before b ON b.node_
 WHERE b.node_id IS NULL OR a.parents IS DISTINCT FROM b.parents OR a.status IS DISTINCT FROM b.status"""
 
 STAGE_TABLES_ROUNDTRIP_SQL = CHILDREN_INDEX_SQL
+
+# Lineage per landing month m: the edges landed up to the end of m, for every m
+# that has rows. Same definitions as _lineage_ctes, keyed by m.
+_MONTHLY_LINEAGE = """WITH RECURSIVE
+months AS (SELECT DISTINCT CAST(year(landed_at) * 100 + month(landed_at) AS BIGINT) AS m FROM category_edges),
+ranked AS (SELECT m, lag(m) OVER (ORDER BY m) AS prev_m FROM months),
+log AS (
+  SELECT DISTINCT mo.m, e.seq, e.child_id, coalesce(e.parent_id, '__root__') AS parent_id
+  FROM category_edges e JOIN months mo
+    ON CAST(year(e.landed_at) * 100 + month(e.landed_at) AS BIGINT) <= mo.m
+  WHERE e.child_id IS NOT NULL AND e.child_id NOT IN ('__root__', '__undefined__')),
+cur AS (SELECT m, child_id, arg_max(parent_id, seq) AS parent_id FROM log GROUP BY m, child_id),
+nodes AS (
+  SELECT m, child_id AS node_id,
+         CASE WHEN parent_id = child_id THEN '__undefined__' ELSE parent_id END AS parent_id FROM cur
+  UNION ALL
+  SELECT DISTINCT l.m, l.parent_id, '__undefined__' FROM log l
+  WHERE l.parent_id NOT IN ('__root__', '__undefined__')
+    AND NOT EXISTS (SELECT 1 FROM cur c WHERE c.m = l.m AND c.child_id = l.parent_id)),
+walk AS (
+  SELECT m, node_id, CASE WHEN parent_id = '__root__' THEN []::VARCHAR[] ELSE ['__undefined__'] END AS parents
+  FROM nodes WHERE parent_id IN ('__root__', '__undefined__')
+  UNION ALL
+  SELECT n.m, n.node_id, list_append(w.parents, w.node_id)
+  FROM walk w JOIN nodes n ON n.m = w.m AND n.parent_id = w.node_id),
+lineage AS (
+  SELECT n.m, n.node_id, w.parents,
+         CASE WHEN w.node_id IS NULL THEN 'cyclic'
+              WHEN list_contains(w.parents, '__undefined__') THEN 'undefined' ELSE 'rooted' END AS status
+  FROM nodes n LEFT JOIN walk w ON w.m = n.m AND w.node_id = n.node_id)"""
+
+LINEAGE_CHANGELOG_SQL = f"""{_MONTHLY_LINEAGE}
+SELECT a.m AS batch_id, a.node_id, a.parents, a.status
+FROM lineage a JOIN ranked r ON r.m = a.m
+LEFT JOIN lineage b ON b.m = r.prev_m AND b.node_id = a.node_id
+WHERE b.node_id IS NULL OR a.parents IS DISTINCT FROM b.parents OR a.status IS DISTINCT FROM b.status"""
