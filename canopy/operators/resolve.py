@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.paths import extend_path, path_status
 from canopy.operators.edges import node_table, seed_paths
-from canopy.session import checkpoint_root
+from canopy.session import new_work_dir
 
 # Children of one parent handled by one join task before the parent is split.
 DEFAULT_FANOUT = 100_000
@@ -44,9 +44,17 @@ class DepthLimitExceeded(RuntimeError):
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize df in the session's checkpoint folder and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialize df as a Parquet table in the session's checkpoint folder and read it back.
+
+    This cuts the plan's lineage with one write (an RDD checkpoint computes its
+    input twice unless cached), stores it compressed and columnar, and lets the
+    next step prune columns and push filters into the scan. The folder is on
+    shared storage, so a lost executor costs nothing already written.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, "step")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def heavy_parents(nodes: DataFrame, fanout: int) -> DataFrame:
@@ -107,7 +115,7 @@ def propagate_paths(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        frontier = checkpoint(seeds.select("node_id", "parents"))
+        frontier = seeds.select("node_id", "parents")
         levels = [frontier]
         depth = 0
         while True:
