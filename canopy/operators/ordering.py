@@ -29,13 +29,17 @@ def with_previous(
 ) -> DataFrame:
     """Add column ``out``: ``value`` of the key's previous row by ``order``, else ``default``.
 
-    ``order`` must be distinct within a key (drop copies first).
+    Rows equal in (key, order) are copies: one of them is kept. Copies meet in
+    the same window partition, so no separate shuffle is needed to drop them.
     """
     run = F.floor(F.col(order) / F.lit(run_width))
     runs = df.withColumn("_run", run)
     w = Window.partitionBy(key, "_run").orderBy(order)
-    runs = runs.withColumn("_prev", F.lag(value).over(w)).withColumn(
-        "_first", F.row_number().over(w) == 1
+    runs = (
+        runs.withColumn("_prev", F.lag(value).over(w))
+        .withColumn("_prev_order", F.lag(order).over(w))
+        .withColumn("_first", F.row_number().over(w) == 1)
+        .where(F.col("_prev_order").isNull() | (F.col("_prev_order") != F.col(order)))
     )
     tails = runs.groupBy(key, "_run").agg(F.max_by(value, order).alias("_tail"))
     carry = tails.select(
@@ -46,4 +50,4 @@ def with_previous(
     joined = runs.join(carry, [key, "_run"], "left")
     fallback = F.lit(default) if default is not None else F.lit(None)
     prev = F.when(F.col("_first"), F.coalesce(F.col("_carry"), fallback)).otherwise(F.col("_prev"))
-    return joined.withColumn(out, prev).drop("_run", "_prev", "_first", "_carry")
+    return joined.withColumn(out, prev).drop("_run", "_prev", "_prev_order", "_first", "_carry")

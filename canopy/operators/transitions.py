@@ -14,25 +14,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.sentinels import UNDEFINED
-from canopy.operators.edges import distinct_records, valid_records
+from canopy.operators.edges import valid_records
 from canopy.operators.ordering import DEFAULT_RUN_WIDTH, with_previous
 
 
 def parent_transitions(
     log: DataFrame,
     *,
-    key: tuple[str, ...] = ("seq",),
     carry: tuple[str, ...] = (),
     run_width: int = DEFAULT_RUN_WIDTH,
 ) -> DataFrame:
     """(seq, child_id, old_parent_id, new_parent_id [, carry...]) for every kept record.
 
     Restatements of the current parent are kept; see drop_redundant_transitions.
-    ``key`` names the columns that identify a record up to copies.
+    Copies (rows equal in child and seq) count once; they are dropped inside
+    the per-child window rather than by a separate shuffle on seq.
     """
-    rows = valid_records(distinct_records(log, key), *carry).where(
-        F.col("parent_id") != F.col("child_id")
-    )
+    rows = valid_records(log, *carry).where(F.col("parent_id") != F.col("child_id"))
     rows = with_previous(
         rows, "child_id", "seq", "parent_id", "old_parent_id", UNDEFINED, run_width=run_width
     )

@@ -14,22 +14,20 @@ from canopy.operators.resolve import resolve_lineage
 from canopy.sources.messages import decode_records
 from canopy.sources.readers import read_message_records, table_path
 
-COPY_KEY = ("kafka_partition", "seq")
 
-
-def org_edge_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded records: (seq, kafka_partition, child_id, parent_id), one per distinct record."""
-    return decode_records(read_message_records(spark, table_path(tables_dir, "org_records")))
+def org_edge_log(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
+    """Decoded records: (seq, kafka_partition, child_id, parent_id); copies once unless distinct=False."""
+    return decode_records(read_message_records(spark, table_path(tables_dir, "org_records")), distinct)
 
 
 def org_chart_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every employee's chain of managers, top first, with status."""
-    return resolve_lineage(org_edge_log(spark, tables_dir))
+    return resolve_lineage(org_edge_log(spark, tables_dir, distinct=False))
 
 
 def org_manager_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Previous and new manager for every record that changes an employee's manager."""
-    moves = transitions.parent_transitions(org_edge_log(spark, tables_dir), key=COPY_KEY)
+    moves = transitions.parent_transitions(org_edge_log(spark, tables_dir, distinct=False))
     return transitions.drop_redundant_transitions(moves)
 
 
@@ -38,7 +36,7 @@ def org_direct_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def org_rejected_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    log = org_edge_log(spark, tables_dir)
+    log = org_edge_log(spark, tables_dir, distinct=False)
     return analysis.rejected_updates(
         edges.self_parent_lineage(log), resolve_lineage(log), edges.invalid_children(log)
     )

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from canopy.operators.incremental import apply_edges, empty_state
+from canopy.operators.resolve import resolve_state
 from canopy.sources.schemas import LINEAGE, LINEAGE_STATE
 from canopy.streaming.commits import BatchCommits
 
@@ -47,9 +48,15 @@ class LineageStore:
 
     def apply(self, batch_id: int, edges: DataFrame, **resolve_opts) -> bool:
         """Apply one edge batch; returns False when the batch was already committed."""
-        if batch_id in self.committed():
+        ids = self.committed()
+        if batch_id in ids:
             return False
-        new_state, changes = apply_edges(self.state(before=batch_id), edges, **resolve_opts)
+        if any(b < batch_id for b in ids):
+            new_state, changes = apply_edges(self.state(before=batch_id), edges, **resolve_opts)
+        else:
+            # Nothing stored yet: a full resolution is the same update, without the diff.
+            new_state = resolve_state(edges, **resolve_opts)
+            changes = new_state.select(*LINEAGE.fieldNames())
         new_state.write.mode("overwrite").parquet(self.commits.partition("state", batch_id))
         changes.write.mode("overwrite").parquet(self.commits.partition("changes", batch_id))
         self.commits.commit(batch_id)

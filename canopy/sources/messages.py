@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Message records -> (seq, kafka_partition, child_id, parent_id).
 
     Records equal in (kafka_partition, kafka_offset) are copies and count once.
     The key and value bytes are decoded as UTF-8 without trimming or case change;
     a NULL key stays NULL and a NULL value (a tombstone) stays NULL. The offset is
     the order: all records of one key share a partition, so it orders each key.
+    With ``distinct=False`` copies are kept, for consumers that fold them per
+    key anyway (lineage, transitions), which saves a shuffle on the offset.
     """
-    return (
-        records.select(
-            F.col("kafka_offset").alias("seq"),
-            F.col("kafka_partition"),
-            F.col("record_key").cast("string").alias("child_id"),
-            F.col("record_value").cast("string").alias("parent_id"),
-        )
-        .dropDuplicates(["kafka_partition", "seq"])
+    decoded = records.select(
+        F.col("kafka_offset").alias("seq"),
+        F.col("kafka_partition"),
+        F.col("record_key").cast("string").alias("child_id"),
+        F.col("record_value").cast("string").alias("parent_id"),
     )
+    return decoded.dropDuplicates(["kafka_partition", "seq"]) if distinct else decoded
