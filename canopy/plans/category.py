@@ -161,7 +161,9 @@ def category_stage_tables_roundtrip(spark: SparkSession, tables_dir: str, out_di
     """Write transitions, child transitions and child sets as typed stage tables and read them back.
 
     Each stage is read back with its declared schema and checked against what was
-    written; a difference raises. The child-set stage is returned.
+    written by row count and an order-independent checksum (a sum of row hashes,
+    a map-side aggregate, so the check costs no shuffle); a difference raises.
+    The child-set stage is returned.
     """
     out = out_dir or new_work_dir(spark, "stages")
     changes = checkpoint(category_drop_redundant_transitions(spark, tables_dir))
@@ -178,11 +180,18 @@ def category_stage_tables_roundtrip(spark: SparkSession, tables_dir: str, out_di
         df.select(*schema.fieldNames()).write.mode("errorifexists").parquet(path)
         back[name] = spark.read.schema(schema).parquet(path)
         written = df.select(*schema.fieldNames())
-        if not (back[name].exceptAll(written).isEmpty() and written.exceptAll(back[name]).isEmpty()):
+        if _fingerprint(back[name]) != _fingerprint(written):
             raise RuntimeError(f"stage table {name} does not read back as written")
     return back["children"]
 
 
+def _fingerprint(df: DataFrame) -> tuple:
+    """(row count, sum of 64-bit row hashes): equal for equal multisets of rows."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.sum(h)).first()
+    return tuple(row)
+
+
 # -- reports -------------------------------------------------------------------------
 
 
