@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.paths import CYCLIC, ROOTED, UNDEFINED_STATUS
+from canopy.functions.ids import with_loose_key
 from canopy.functions.sentinels import UNDEFINED
 from canopy.operators.resolve import checkpoint
 
@@ -127,3 +128,29 @@ def rejected_updates(self_parents: DataFrame, lineage: DataFrame, invalid: DataF
         .unionByName(invalid.select("node_id", F.lit("invalid_child").alias("reason")))
         .distinct()
     )
+
+
+def placeholder_lookalikes(nodes: DataFrame) -> DataFrame:
+    """Placeholders whose ID is a look-alike spelling of a declared node's ID.
+
+    nodes: (node_id, parent_id, seq) with seq NULL for placeholders. Returns
+    (placeholder_id, node_id, direct_children): each placeholder paired with
+    every declared node whose loose key (trimmed, lower-cased, NFC) is equal,
+    and how many nodes hang directly under the placeholder, to rank repairs.
+    The join is on the loose key, which is near-unique among declared nodes.
+    """
+    keyed = with_loose_key(nodes.select("node_id", F.col("seq").isNull().alias("_ph")), "node_id", "_k")
+    ph = keyed.where("_ph").select(F.col("node_id").alias("placeholder_id"), "_k")
+    declared = keyed.where(~F.col("_ph")).select("node_id", "_k")
+    direct = nodes.groupBy(F.col("parent_id").alias("placeholder_id")).agg(
+        F.count("*").cast("bigint").alias("direct_children")
+    )
+    return (
+        ph.join(declared, "_k")
+        .join(direct, "placeholder_id", "left")
+        .select(
+            "placeholder_id",
+            "node_id",
+            F.coalesce(F.col("direct_children"), F.lit(0)).cast("bigint").alias("direct_children"),
+        )
+    )

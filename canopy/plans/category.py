@@ -215,6 +215,12 @@ def category_placeholder_impact(spark: SparkSession, tables_dir: str) -> DataFra
     return analysis.placeholder_impact(placeholders, state.select("node_id", "parent_id"), state)
 
 
+def category_placeholder_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undeclared parents that are probably misspellings of a declared category."""
+    nodes = checkpoint(edges.node_table(category_log(spark, tables_dir)).select("node_id", "parent_id", "seq"))
+    return analysis.placeholder_lookalikes(nodes)
+
+
 def category_lineage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = category_log(spark, tables_dir)
     seqs = log.select("seq").distinct()

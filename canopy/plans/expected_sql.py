@@ -282,3 +282,15 @@ SELECT a.m AS batch_id, a.node_id, a.parents, a.status
 FROM lineage a JOIN ranked r ON r.m = a.m
 LEFT JOIN lineage b ON b.m = r.prev_m AND b.node_id = a.node_id
 WHERE b.node_id IS NULL OR a.parents IS DISTINCT FROM b.parents OR a.status IS DISTINCT FROM b.status"""
+
+PLACEHOLDER_LOOKALIKES_SQL = _lineage(
+    "category_edges",
+    """, keyed AS (
+  SELECT node_id, placeholder,
+         lower(regexp_replace(nfc_normalize(node_id), '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')) AS k
+  FROM nodes)
+SELECT p.node_id AS placeholder_id, d.node_id,
+       CAST((SELECT count(*) FROM nodes c WHERE c.parent_id = p.node_id) AS BIGINT) AS direct_children
+FROM keyed p JOIN keyed d ON d.k = p.k AND NOT d.placeholder
+WHERE p.placeholder""",
+)
