@@ -103,7 +103,10 @@ def apply_edges(
         .unionByName(new_placeholders)
     )
 
-    starts = moved.unionByName(new_placeholders.select("node_id"))
+    # Materialized so that its (usually small) size is known when the exploded
+    # stored paths are semi-joined against it: a small set is broadcast and the
+    # exploded paths are never shuffled.
+    starts = checkpoint(moved.unionByName(new_placeholders.select("node_id")))
     below = (
         state.where(F.col("parents").isNotNull())
         .select("node_id", F.explode("parents").alias("_anc"))

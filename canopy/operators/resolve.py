@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canopy.functions.paths import extend_path, path_status
+from canopy.functions.sentinels import is_reserved
 from canopy.operators.edges import node_table, seed_paths
 from canopy.session import new_work_dir
 
@@ -110,8 +111,10 @@ def propagate_paths(
     """
     spark = nodes.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    heavy = checkpoint(heavy_parents(nodes, fanout))
-    children = salted_children(nodes, heavy, partitions).persist(
+    # Nodes directly under a sentinel are reached as seeds, never through a parent.
+    inner = nodes.where(~is_reserved(F.col("parent_id")))
+    heavy = checkpoint(heavy_parents(inner, fanout))
+    children = salted_children(inner, heavy, partitions).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
