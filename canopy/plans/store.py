@@ -19,14 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 from canopy.operators.incremental import apply_edges, empty_state
 from canopy.operators.resolve import resolve_state
 from canopy.sources.schemas import LINEAGE, LINEAGE_STATE
-from canopy.streaming.commits import BatchCommits
+from canopy.streaming.commits import BatchCommits, remove_own_folder
 
 
 class LineageStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Versioned lineage state with a changelog and a commit per batch.
+
+    ``keep_versions``: how many of the state versions this object writes stay on
+    storage; older ones it wrote in the same run are removed once a newer one is
+    committed. None keeps every version. Versions written by other runs are
+    never touched.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits = BatchCommits(spark, self.root)
+        self.keep_versions = keep_versions
+        self._written: list[int] = []
 
     def committed(self) -> list[int]:
         return self.commits.committed()
@@ -60,4 +70,8 @@ class LineageStore:
         new_state.write.mode("overwrite").parquet(self.commits.partition("state", batch_id))
         changes.write.mode("overwrite").parquet(self.commits.partition("changes", batch_id))
         self.commits.commit(batch_id)
+        self._written.append(batch_id)
+        if self.keep_versions is not None:
+            while len(self._written) > self.keep_versions:
+                remove_own_folder(self.spark, self.commits.partition("state", self._written.pop(0)))
         return True
