@@ -15,7 +15,7 @@ from canopy.functions.paths import CYCLIC
 from canopy.functions.sentinels import ROOT
 from canopy.operators import analysis, edges, transitions
 from canopy.operators.changelog import compact
-from canopy.operators.resolve import checkpoint, resolve_lineage, resolve_state
+from canopy.operators.resolve import checkpoint, propagate_paths, resolve_lineage, resolve_state, with_paths
 from canopy.plans.store import LineageStore
 from canopy.session import new_work_dir
 from canopy.sources import schemas
@@ -56,8 +56,8 @@ def category_lineage_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     cycle); the last part is the resolver's walk from the first three.
     """
     log = category_log(spark, tables_dir)
-    state = resolve_state(log)
     nodes = checkpoint(edges.node_table(log))
+    state = with_paths(nodes, propagate_paths(nodes.select("node_id", "parent_id"), edges.seed_paths(nodes)))
     placeholders = nodes.where(F.col("seq").isNull()).select("node_id")
     selfp = nodes.where("self_parent").select("node_id")
     under_root = nodes.where(F.col("parent_id") == F.lit(ROOT)).select("node_id")
