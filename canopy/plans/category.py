@@ -61,7 +61,7 @@ def category_lineage_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     placeholders = nodes.where(F.col("seq").isNull()).select("node_id")
     selfp = nodes.where("self_parent").select("node_id")
     under_root = nodes.where(F.col("parent_id") == F.lit(ROOT)).select("node_id")
-    lin = state.select("node_id", "parents", "status")
+    lin = checkpoint(state.select("node_id", "parents", "status"))
     parts = [
         lin.join(selfp, "node_id", "left_semi"),
         lin.join(under_root, "node_id", "left_semi"),
