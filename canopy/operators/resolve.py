@@ -36,6 +36,8 @@ from canopy.session import new_work_dir
 
 # Children of one parent handled by one join task before the parent is split.
 DEFAULT_FANOUT = 100_000
+# Largest number of split parents whose bucket counts are broadcast to every task.
+MAX_BROADCAST_HEAVY = 1_000_000
 # Rounds (path length) after which resolution stops with an error.
 DEFAULT_MAX_DEPTH = 10_000
 
@@ -114,6 +116,10 @@ def propagate_paths(
     # Nodes directly under a sentinel are reached as seeds, never through a parent.
     inner = nodes.where(~is_reserved(F.col("parent_id")))
     heavy = checkpoint(heavy_parents(inner, fanout))
+    # At most nodes / fanout rows; broadcast it when its counted size is small,
+    # otherwise leave the join strategy to the planner.
+    if heavy.count() <= MAX_BROADCAST_HEAVY:
+        heavy = F.broadcast(heavy)
     children = salted_children(inner, heavy, partitions).persist(
         StorageLevel.MEMORY_AND_DISK
     )
