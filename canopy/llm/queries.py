@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.llm import language, mixing, quality, shingle_join, token_counts
+from canopy.llm import (
+    decontamination,
+    language,
+    mixing,
+    quality,
+    sharding,
+    shingle_join,
+    token_counts,
+    toxicity,
+)
 
 SOURCE_WEIGHTS = [3, 1, 2]
 
@@ -45,3 +54,26 @@ def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shingle_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their word trigrams."""
     return shingle_join.similar_groups(documents(spark, tables_dir))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from four fifths of the labels."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return toxicity.toxicity_scores(documents(spark, tables_dir), labels, fold(5) != 0)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that quote an item of the benchmark, with the item."""
+    items = decontamination.question_and_answer(spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return decontamination.contaminated(documents(spark, tables_dir), items)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forty shards of equal document counts that keep equal texts together."""
+    keyed = sharding.with_text_keys(documents(spark, tables_dir)).select(
+        "doc_id", "size", "text_crc32", "text_group"
+    )
+    return sharding.sharded(keyed, F.col("text_group")).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

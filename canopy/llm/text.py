@@ -140,9 +140,27 @@ def grams(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     for t in np.flatnonzero((counts > 0) & (counts < n)):
         at = words.bounds[t]
         runs[at] = True
-        whole = np.uint64(counts[t])
-        for x in h[at:words.bounds[t + 1]]:
-            whole = mix(whole * BASE + x)
-        total[at] = whole
+        whole = np.array([counts[t]], np.uint64)
+        for k in range(at, words.bounds[t + 1]):
+            whole = mix(whole * BASE + h[k:k + 1])
+        total[at] = whole[0]
         kept[t] = 1
     return total[runs], np.concatenate([[0], np.cumsum(kept)])
+
+
+class Terms:
+    """Finds the few known hashes among many."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.hashes = np.unique(np.asarray(hashes, np.uint64))
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.hashes >> np.uint64(44)] = True
+
+    def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``h`` known hashes stand, and their numbers."""
+        at = np.flatnonzero(self.seen[h >> np.uint64(44)])
+        if not len(at) or not len(self.hashes):
+            return at[:0], at[:0]
+        term = np.minimum(np.searchsorted(self.hashes, h[at]), len(self.hashes) - 1)
+        same = self.hashes[term] == h[at]
+        return at[same], term[same]
