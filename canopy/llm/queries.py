@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from canopy.llm import (
     decontamination,
     language,
+    lm_scores,
     mixing,
     quality,
     sharding,
@@ -77,3 +78,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-likelihood of every document under a model of six sevenths of them."""
+    return lm_scores.lm_scores(documents(spark, tables_dir), fold(7) != 2)
