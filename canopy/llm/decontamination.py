@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from canopy.llm import text
 
-BLOCK = 16
+BLOCK = 8
 RUN = 3  # words of a run that is compared
 
 
@@ -94,7 +94,7 @@ def one_text(s: str) -> text.Words:
 class Limits(NamedTuple):
     """Least score, and least shares of an item's question and answer that a text must hold."""
 
-    score: float = 0.5
+    score: float = 0.7
     question: float = 0.6
     answer: float = 0.6
 

@@ -152,13 +152,17 @@ def mixed(
     goals = [(s, own[i], float(targets[i])) for i, s in enumerate(names)]
     goals = spark.createDataFrame(goals, "target_source string, source_size long, target double")
     small = known.where("size > 0").select("row", "pattern", "doc_id", "size")
-    rest, chosen = small.join(plan.where("left > 0").select("pattern", "left"), "pattern"), None
+    rest, chosen = stored(small.join(plan.select("pattern", "left"), "pattern").where("size <= left")), None
     for k in range(tops):  # what the last document left open is filled with smaller ones
-        more = stored(filled(rest.where("size <= left"), seed + k))
+        more = stored(filled(rest, seed + k))
         chosen = more if chosen is None else chosen.union(more)
+        if k + 1 == tops:
+            break
         used = more.groupBy("pattern").agg(F.sum("size").alias("used"))
         rest = rest.join(more.select("row"), "row", "left_anti").join(used, "pattern", "left")
-        rest = rest.withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))).drop("used")
+        rest = stored(
+            rest.withColumn("left", F.col("left") - F.coalesce("used", F.lit(0))).drop("used").where("size <= left")
+        )
     copies = F.when(F.col("size") > 0, F.coalesce("passes", F.lit(0)) + F.coalesce("extra", F.lit(0)))
     out = (
         known.join(chosen.select("row", F.lit(1).alias("extra")), "row", "left")

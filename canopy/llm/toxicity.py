@@ -1,8 +1,7 @@
 """Toxicity by the nearest labelled examples.
 
 Terms are whole words and their first four to ten bytes, which stand for the stem. Terms
-that toxic examples use significantly more often than clean ones span the vector space:
-each text is its TF-IDF vector in it. A text's nearest examples by cosine are found exactly
+that more toxic than clean texts use, beyond chance, span the vector space: each text is its TF-IDF vector in it. A text's nearest examples by cosine are found exactly
 in an inverted index whose postings are cut into blocks of examples: the largest weights of
 a block bound the cosine of all its examples, and blocks that cannot reach the k-th best
 are skipped. The examples found vote, the nearer the more; the score is the toxic share of
@@ -23,37 +22,63 @@ STEMS = range(4, 11)
 BLOCK = 64
 
 
-def term_hashes(w: text.Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text of every word and stem of the words."""
-    owner, parts = w.owner(), [(w.hashes(), slice(None))]
-    for n in STEMS:
-        long = np.flatnonzero(w.end - w.start >= n)
-        parts.append((text.mix(w.hashes(w.start[long], w.start[long] + n) + np.uint64(n)), long))
-    return np.concatenate([h for h, _ in parts]), np.concatenate([owner[i] for _, i in parts])
+def heads(w: text.Words) -> np.ndarray:
+    """Hash of the first bytes of every word, which all its terms begin with."""
+    return w.hashes(w.start, np.minimum(w.start + STEMS[0], w.end))
 
 
-def marker_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Terms whose use by toxic examples cannot be chance among so many terms."""
-    terms, labels = [], []
-    for i, j, w in text.each_slice(texts):
-        h, owner = term_hashes(w)
-        order = np.lexsort((owner, h))
-        h, owner = h[order], owner[order]
-        new = np.ones(len(h), bool)
-        new[1:] = (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])
-        terms.append(h[new])
-        labels.append(toxic[i:j][owner[new]])
-    if not terms or not 0 < toxic.sum() < len(toxic):
-        return np.zeros(0, np.uint64)
-    names, at = np.unique(np.concatenate(terms), return_inverse=True)
-    labels = np.concatenate(labels)
-    a, n = np.bincount(at, labels, len(names)), np.bincount(at, minlength=len(names))
-    share = toxic.mean()
+def term_hashes(w: text.Words, words: np.ndarray, stem: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the stems of the given words, and which words are long enough; stem 0: whole words."""
+    start, end = w.start[words], w.end[words]
+    if not stem:
+        return w.hashes(start, end), words
+    long = end - start >= stem
+    start = start[long]
+    return text.mix(w.hashes(start, start + stem) + np.uint64(stem)), words[long]
+
+
+def marker_terms(texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float]) -> np.ndarray:
+    """Terms used by more toxic than clean texts, which cannot be chance among so many terms."""
+    found, tried, share = [np.zeros(0)], 0, toxic.mean() if len(toxic) else 0
     # Log-likelihood ratio of the share of toxic texts that use the term against the share of all.
     part = lambda x, e: x * np.log(np.maximum(x, 1e-9) / np.maximum(e, 1e-9))
-    ratio = part(a, n * share) + part(n - a, n * (1 - share))
-    # Less used terms cannot pass, so they do not count as chances.
-    return names[(a > n * share) & (ratio > np.log(max((n > 3).sum(), 2)))]
+    names = [np.zeros(0, np.uint64)]
+    for stem in (0, *STEMS) if 0 < share < 1 else ():  # one kind at a time bounds the memory
+        terms, labels = [], []
+        for i, j, w in text.each_slice(texts):
+            h, words = term_hashes(w, np.arange(len(w.start)), stem)
+            owner = w.owner()[words]
+            order = np.lexsort((owner, h))
+            h, owner = h[order], owner[order]
+            new = np.ones(len(h), bool)
+            new[1:] = (h[1:] != h[:-1]) | (owner[1:] != owner[:-1])
+            terms.append(h[new])
+            labels.append(toxic[i:j][owner[new]])
+        name, at, n = np.unique(np.concatenate(terms), return_inverse=True, return_counts=True)
+        a = np.bincount(at, np.concatenate(labels), len(name))
+        tried += (n > 3).sum()  # less used terms cannot pass, so they do not count as chances
+        ratio = part(a, n * share) + part(n - a, n * (1 - share))
+        likely = (a > n * share) & (ratio > 3) & (a * rates[1] > (n - a) * rates[0])
+        names.append(name[likely])
+        found.append(ratio[likely])
+    return np.concatenate(names)[np.concatenate(found) > np.log(max(tried, 2))]
+
+
+def without_copies(texts: pa.Array) -> np.ndarray:
+    """Places of the texts that are no near copies of an earlier one, by minima of their word runs.
+
+    A text that was copied often would make all its words look telling.
+    """
+    kept, seen = [], set()
+    for i, j, w in text.each_slice(texts):
+        runs, bounds = text.grams(w, 3)
+        for t in range(i, j):
+            own = runs[bounds[t - i]:bounds[t - i + 1]]
+            least = {int(text.mix(own ^ text.VALUE[k]).min()) for k in range(4)} if len(own) else set()
+            if not least & seen:
+                kept.append(t)
+            seen |= least
+    return np.array(kept, np.int64)
 
 
 class Examples:
@@ -61,7 +86,8 @@ class Examples:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float]) -> None:
         """rates: how many labelled texts stand behind each clean and each toxic example."""
-        self.terms = text.Terms(marker_terms(texts, toxic))
+        self.terms, self.heads = text.Terms(marker_terms(texts, toxic, rates)), None
+        self.heads = text.Terms(self.counts(texts, heads_only=True))
         doc, term, count = self.counts(texts)
         use = np.bincount(term, minlength=len(self.terms.hashes))
         self.idf = np.log((1 + len(ids)) / (1 + use)) + 1
@@ -76,43 +102,53 @@ class Examples:
         example = np.searchsorted(used, doc)
         order = np.lexsort((example, term))
         self.example, self.weight = example[order], weight[order]
-        self.first = np.searchsorted(term[order], np.arange(len(self.idf) + 1))
-        self.most = np.zeros((len(self.idf), -(-len(used) // BLOCK)))
+        blocks = -(-len(used) // BLOCK)
+        self.most = np.zeros((len(self.idf), blocks))
+        # Where the postings of each term begin in each block.
+        key = term[order] * (blocks + 1) + self.example // BLOCK
+        self.first = np.searchsorted(key, np.arange(len(self.idf) * (blocks + 1) + 1)).reshape(-1)
         np.maximum.at(self.most, (term, example // BLOCK), weight)
 
-    def counts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text, term, count) of the terms in texts, in order of text."""
-        found = [np.zeros((3, 0), np.int64)]
+    def counts(self, texts: pa.Array, heads_only: bool = False):
+        """(text, term, count) of the terms in texts, in order of text; or the heads of words with terms."""
+        found, starts = [np.zeros((3, 0), np.int64)], [np.zeros(0, np.uint64)]
         size = max(len(self.terms.hashes), 1)
         for i, _, w in text.each_slice(texts):
-            h, owner = term_hashes(w)
-            at, term = self.terms.find(h)
-            key, count = np.unique(owner[at] * size + term, return_counts=True)
+            head = heads(w)
+            words = self.heads.find(head)[0] if self.heads else np.arange(len(head))
+            keys = []
+            for stem in (0, *STEMS):
+                h, long = term_hashes(w, words, stem)
+                at, term = self.terms.find(h)
+                starts.append(np.unique(head[long[at]]) if heads_only else starts[0])
+                keys.append(w.owner()[long[at]] * size + term)
+            key, count = np.unique(np.concatenate(keys), return_counts=True)
             found.append(np.stack([key // size + i, key % size, count]))
-        return tuple(np.concatenate(found, axis=1))
+        return np.concatenate(starts) if heads_only else tuple(np.concatenate(found, axis=1))
 
     def weights(self, row: np.ndarray, term: np.ndarray, count: np.ndarray, rows: int) -> np.ndarray:
         weight = (1 + np.log(count)) * self.idf[term]
         return weight / np.sqrt(np.bincount(row, weight**2, rows))[row]
 
+    def cosines(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Examples in the given blocks that share a term with the text, and their cosines."""
+        cell = (term[:, None] * (self.most.shape[1] + 1) + blocks).ravel()
+        start, many = self.first[cell], self.first[cell + 1] - self.first[cell]
+        posting = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
+        share = np.repeat(np.repeat(weight, len(blocks)), many) * self.weight[posting]
+        total = np.bincount(self.example[posting], share)
+        hit = np.flatnonzero(total)
+        return hit, total[hit]
+
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples of highest cosine, and the cosines; of equal ones, the first."""
         bound = weight @ self.most[term]
-        best, cosine = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == k and bound[b] < cosine[-1] - 1e-9:
-                break
-            total = np.zeros(BLOCK)
-            for t, q in zip(term, weight, strict=True):
-                posting = slice(self.first[t], self.first[t + 1])
-                ids = self.example[posting]
-                lo, hi = np.searchsorted(ids, (b * BLOCK, (b + 1) * BLOCK))
-                total[ids[lo:hi] - b * BLOCK] += q * self.weight[posting][lo:hi]
-            hit = np.flatnonzero(total)
-            best, cosine = np.append(best, hit + b * BLOCK), np.append(cosine, total[hit])
-            order = np.lexsort((best, -cosine.round(9)))[:k]
-            best, cosine = best[order], cosine[order]
-        return best, cosine
+        # The most promising blocks give a k-th best cosine that every other block has to reach.
+        _, cosine = self.cosines(term, weight, np.argsort(-bound)[:2])
+        least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
+        hit, cosine = self.cosines(term, weight, np.flatnonzero((bound > 0) & (bound >= least - 1e-9)))
+        order = np.lexsort((hit, -cosine.round(9)))[:k]
+        return hit[order], cosine[order]
 
     def score(self, texts: pa.Array, k: int) -> tuple[np.ndarray, list[list[int]]]:
         """Score and evidence of every text."""
@@ -130,13 +166,13 @@ class Examples:
 
 
 def toxicity_scores(
-    docs: DataFrame, labels: DataFrame, learned: Column, *, examples: int = 3_000, k: int = 15, seed: int = 0
+    docs: DataFrame, labels: DataFrame, learned: Column, *, examples: int = 1_500, k: int = 15, seed: int = 0
 ) -> DataFrame:
     """(doc_id, held_out, score, predicted, evidence) of every whole text.
 
     docs: doc_id, text; labels: doc_id, toxic 0 or 1; other columns are ignored. learned: of
     which rows, by doc_id, labels may be learned; the others are held out. At most about
-    ``examples`` texts of each class are learned, chosen by hash. A text without any telling
+    ``examples`` texts of each class are learned, chosen by hash, without near copies. A text without any telling
     term, empty and null ones included, scores the toxic rate of examples without them, and
     so does every text if one class has no example. evidence: doc_ids of the examples that
     voted. Rows are kept as they are, repeated ones too.
@@ -150,6 +186,7 @@ def toxicity_scores(
     )
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     chosen = own.join(F.broadcast(known.where(chance < wanted)), "doc_id").toArrow().sort_by("doc_id")
+    chosen = chosen.take(pa.array(without_copies(chosen["text"])))
     toxic = chosen["toxic"].to_numpy() == 1
     rates = tuple(sizes.get(c, 0) / max(int((toxic == c).sum()), 1) for c in (0, 1))
     index = Examples(chosen["doc_id"].to_numpy(), chosen["text"], toxic, rates)

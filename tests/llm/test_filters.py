@@ -22,8 +22,9 @@ def test_nearest_examples_equal_scoring_all(spark):
     index = Examples(np.arange(600), pa.array([text(t) for t in toxic]), toxic, (1.0, 1.0))
     assert len(index.terms.hashes) >= 4
     full = np.zeros((len(index.idf), len(index.ids)))
+    cells = index.most.shape[1] + 1
     for t in range(len(index.idf)):
-        p = slice(index.first[t], index.first[t + 1])
+        p = slice(index.first[t * cells], index.first[(t + 1) * cells])
         full[t, index.example[p]] = index.weight[p]
     for _ in range(50):
         term = np.array(sorted(r.sample(range(len(index.idf)), 3)))
