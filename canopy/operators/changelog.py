@@ -32,12 +32,11 @@ def report_lines(latest: DataFrame) -> DataFrame:
     return latest.select("node_id", report_line(F.col("node_id"), F.col("parents")).alias("line"))
 
 
-def compact(log: DataFrame, key: str, order: str, copy_key: tuple[str, ...]) -> DataFrame:
-    """Last record per key, all columns unchanged; rows with a NULL key dropped."""
+def compact(log: DataFrame, key: str, order: str) -> DataFrame:
+    """Last record per key, all columns unchanged; of copies, one; rows with a NULL key dropped."""
     cols = log.columns
     last = (
-        log.dropDuplicates(list(copy_key))
-        .where(F.col(key).isNotNull())
+        log.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.max_by(F.struct(*cols), order).alias("_last"))
     )

@@ -36,8 +36,6 @@ from canopy.session import new_work_dir
 
 # Children of one parent handled by one join task before the parent is split.
 DEFAULT_FANOUT = 100_000
-# Largest number of split parents whose bucket counts are broadcast to every task.
-MAX_BROADCAST_HEAVY = 1_000_000
 # Rounds (path length) after which resolution stops with an error.
 DEFAULT_MAX_DEPTH = 10_000
 
@@ -75,14 +73,17 @@ def heavy_parents(nodes: DataFrame, fanout: int) -> DataFrame:
 
 
 def salted_children(nodes: DataFrame, heavy: DataFrame, partitions: int) -> DataFrame:
-    """(parent_id, salt, node_id), hash-partitioned on (parent_id, salt)."""
+    """(parent_id, salt, node_id), hash-partitioned and sorted on (parent_id, salt).
+
+    Kept so, it is neither shuffled nor sorted again by the join of each level.
+    """
     n = nodes.select("node_id", "parent_id").join(heavy, "parent_id", "left")
     salt = F.when(F.col("n_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("node_id"), F.col("n_salts")).cast("int")
     )
     return n.select("parent_id", salt.alias("salt"), "node_id").repartition(
         partitions, "parent_id", "salt"
-    )
+    ).sortWithinPartitions("parent_id", "salt")
 
 
 def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFrame:
@@ -116,10 +117,6 @@ def propagate_paths(
     # Nodes directly under a sentinel are reached as seeds, never through a parent.
     inner = nodes.where(~is_reserved(F.col("parent_id")))
     heavy = checkpoint(heavy_parents(inner, fanout))
-    # At most nodes / fanout rows; broadcast it when its counted size is small,
-    # otherwise leave the join strategy to the planner.
-    if heavy.count() <= MAX_BROADCAST_HEAVY:
-        heavy = F.broadcast(heavy)
     children = salted_children(inner, heavy, partitions).persist(
         StorageLevel.MEMORY_AND_DISK
     )

@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.paths import CYCLIC
 from canopy.functions.sentinels import ROOT
 from canopy.operators import analysis, edges, transitions
 from canopy.operators.changelog import compact
@@ -113,7 +112,7 @@ def category_root_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_compact_changelog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Last record per child, written to a new location and read back from it."""
     out = out_dir or new_work_dir(spark, "compacted")
-    compact(category_log(spark, tables_dir), "child_id", "seq", ("seq",)).write.mode(
+    compact(category_log(spark, tables_dir), "child_id", "seq").write.mode(
         "errorifexists"
     ).parquet(out)
     return read_edge_log(spark, out)
@@ -261,13 +260,16 @@ def category_lineage_changelog(spark: SparkSession, tables_dir: str, store_dir:
     changelog partition, so a rerun replaces nothing and skips committed months.
     """
     log = category_log(spark, tables_dir)
-    month = (F.year("landed_at") * 100 + F.month("landed_at")).cast("bigint")
-    months = [r[0] for r in log.select(month.alias("m")).distinct().orderBy("m").collect()]
+    span = log.agg(*(F.unix_seconds(f("landed_at")) for f in (F.min, F.max))).first()
     store = LineageStore(spark, store_dir or new_work_dir(spark, "monthly"))
-    for m in months:
-        store.apply(int(m), log.where(month == F.lit(m)))
+    if span[0] is None:
+        return store.changelog()
+    first, last = (dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in span)
+    start = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
+    while start <= last:
+        end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
+        # A range of the column itself, in UTC whatever the session's zone is, reaches the scan.
+        since, until = (F.timestamp_seconds(F.lit(int(t.timestamp()))) for t in (start, end))
+        store.apply(start.year * 100 + start.month, log.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)))
+        start = end
     return store.changelog()
-
-
-def cyclic_nodes(lineage: DataFrame) -> DataFrame:
-    return lineage.where(F.col("status") == F.lit(CYCLIC))

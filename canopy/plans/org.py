@@ -37,8 +37,10 @@ def org_direct_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def org_rejected_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     log = org_edge_log(spark, tables_dir, distinct=False)
+    # Here reserved keys count too: the report is about the records, not about nodes.
+    own_manager = log.where("child_id = parent_id").select(F.col("child_id").alias("node_id"))
     return analysis.rejected_updates(
-        edges.self_parent_lineage(log), resolve_lineage(log), edges.invalid_children(log)
+        own_manager, resolve_lineage(log), edges.invalid_children(log)
     )
 
 

@@ -61,13 +61,18 @@ class LineageStore:
         ids = self.committed()
         if batch_id in ids:
             return False
-        if any(b < batch_id for b in ids):
+        if ids and batch_id < ids[-1]:
+            raise ValueError(f"batch {batch_id} comes after batch {ids[-1]}, whose state would not hold it")
+        first = not ids
+        if not first:
             new_state, changes = apply_edges(self.state(before=batch_id), edges, **resolve_opts)
         else:
             # Nothing stored yet: a full resolution is the same update, without the diff.
             new_state = resolve_state(edges, **resolve_opts)
-            changes = new_state.select(*LINEAGE.fieldNames())
         new_state.write.mode("overwrite").parquet(self.commits.partition("state", batch_id))
+        if first:
+            written = self.spark.read.schema(LINEAGE_STATE).parquet(self.commits.partition("state", batch_id))
+            changes = written.select(*LINEAGE.fieldNames())
         changes.write.mode("overwrite").parquet(self.commits.partition("changes", batch_id))
         self.commits.commit(batch_id)
         self._written.append(batch_id)

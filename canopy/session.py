@@ -8,7 +8,6 @@ another wrote and a lost executor costs only a recomputation.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,9 +27,8 @@ RECOMMENDED_CONF = {
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
-    A cluster session must name one in ``spark.checkpoint.dir``; without it this
-    raises. Only a local-mode session (a single machine, as in tests) gets a
-    fresh temporary folder of its own when none is set.
+    Where ``spark.checkpoint.dir`` is not set, a folder in the session's warehouse is
+    taken, which all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -39,12 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                "canopy needs a shared checkpoint folder: set spark.checkpoint.dir on the session"
-            )
-        root = tempfile.mkdtemp(prefix="canopy-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/canopy-work"
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
