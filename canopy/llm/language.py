@@ -126,9 +126,10 @@ def language_samples(labelled: DataFrame, chars: int, snippet: int, seed: int) -
     """About ``chars`` characters of text per language, in snippets of documents chosen by hash."""
     full = labelled.where("lang is not null and length(text) > 0").select("lang", "text")
     wanted = 2 * chars // snippet
-    sizes = full.groupBy("lang").count()
+    sizes = full.groupBy("lang").count().collect()  # one row per language
+    size = F.create_map(*(F.lit(x) for r in sizes for x in r)) if sizes else F.create_map()
     chance = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    chosen = full.join(sizes, "lang").where(chance * F.col("count") < wanted)
+    chosen = full.where(chance * size[F.col("lang")] < wanted) if sizes else full
     start = F.pmod(F.xxhash64("text", F.lit(seed + 1)), F.greatest(F.length("text") - snippet, F.lit(1))) + 1
     rows = chosen.select("lang", F.substring("text", start.cast("int"), F.lit(snippet)).alias("text")).collect()
     samples: dict[str, str] = {}
