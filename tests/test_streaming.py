@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from canopy.operators.resolve import resolve_lineage
 from canopy.operators.transitions import children_index, child_transitions, drop_redundant_transitions, parent_transitions
 from canopy.plans.store import LineageStore
@@ -103,6 +106,37 @@ def test_children_index_stream_matches_batch(spark):
     assert emitted.groupBy("batch_id", "parent_id").count().where("count > 1").count() == 0
 
 
+def test_children_index_resumes_after_a_stop_between_the_two_commits(spark, monkeypatch):
+    landing, out = new_work_dir(spark, "landing"), new_work_dir(spark, "out")
+    start = lambda: transitions.start_children_index(spark, f"{landing}/*", out, trigger=ONCE)
+    _land(edge_log(spark, [("a", ROOT), ("b", "a")]), landing, 0)
+    apply = transitions.PairStore.apply
+
+    def stop_after_commit(self, batch_id, edges):
+        apply(self, batch_id, edges)
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(transitions.PairStore, "apply", stop_after_commit)
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    _land(edge_log(spark, [("b", ROOT)], start=3), landing, 1)
+    _run(start)
+    got = {r.parent_id: r.children for r in transitions.PairStore(spark, out).latest_sets().collect()}
+    assert got == {ROOT: ["a", "b"], "a": [], U: []}
+
+
+def test_transitions_are_the_same_however_often_state_is_written_anew(spark):
+    log = [("a", ROOT), ("b", "a"), ("a", "b"), ("a", "b"), ("b", ROOT), ("a", ROOT), ("b", "a")]
+    expected = sorted(tuple(r) for r in drop_redundant_transitions(parent_transitions(edge_log(spark, log))).collect())
+    store = transitions.PairStore(spark, new_work_dir(spark, "out"), compact_every=2)
+    for i in range(len(log)):
+        first = max(i - 1, 0)  # the record before is delivered again
+        store.apply(i, edge_log(spark, log[first:i + 1], start=first + 1))
+    assert sorted(tuple(r) for r in store.events().collect()) == expected
+    assert {r.parent_id: r.children for r in store.latest_sets().collect()} == {ROOT: ["a"], "a": ["b"], "b": [], U: []}
+
+
 def test_line_ingest_stream_parses_each_line_once(spark):
     landing, out = new_work_dir(spark, "landing"), new_work_dir(spark, "out")
     # Console input made up for the test.
