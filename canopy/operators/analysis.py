@@ -38,6 +38,29 @@ def descendant_counts(lineage: DataFrame) -> DataFrame:
     )
 
 
+def rollup(lineage: DataFrame, facts: DataFrame, amount: str) -> DataFrame:
+    """(node_id, own, total, lines): facts (node_id, amount) summed per node and over all below it.
+
+    lines counts the facts behind total; a NULL amount adds 0 and is counted. Facts of no
+    node are left out, nodes without any have 0, and a cyclic node's facts count for itself
+    alone. Facts are summed per node before the sums go up the path, so a busy node sends
+    one row to each ancestor.
+    """
+    own = facts.groupBy("node_id").agg(F.coalesce(F.sum(amount), F.lit(0)).alias("own"), F.count("*").alias("lines"))
+    nodes = lineage.select("node_id", "parents").join(own, "node_id", "left").select(
+        "node_id", "parents", F.coalesce("own", F.lit(0)).alias("own"), F.coalesce("lines", F.lit(0)).alias("lines")
+    )
+    itself = F.array("node_id")
+    path = F.coalesce(F.concat("parents", itself), itself)
+    on_own = F.when(F.col("to") == F.col("node_id"), F.col("own")).otherwise(0)
+    return (
+        nodes.withColumn("to", F.explode(path))
+        .where(F.col("to") != F.lit(UNDEFINED))
+        .groupBy(F.col("to").alias("node_id"))
+        .agg(F.sum(on_own).alias("own"), F.sum("own").alias("total"), F.sum("lines").alias("lines"))
+    )
+
+
 def cycle_members(nodes: DataFrame, lineage: DataFrame) -> DataFrame:
     """Nodes that lie on a parent cycle: (node_id, cycle_id, cycle_size).
 

@@ -49,3 +49,29 @@ def lineage_diff(new: DataFrame, old: DataFrame) -> DataFrame:
     n = new.select("node_id", "parents", "status")
     same = (n.node_id == o.node_id) & same_path(n.parents, o._op) & n.status.eqNullSafe(o._os)
     return n.join(o, same, "left_anti")
+
+
+def path_repairs(stored: DataFrame, lineage: DataFrame) -> DataFrame:
+    """(node_id, problem, stored_parents, actual_parents) for every stored path that is not the true one.
+
+    problem: 'missing' if no path is stored, 'surplus' if the node has none (unknown or
+    cyclic), otherwise 'wrong'. actual_parents is the value to store, NULL being a tombstone.
+    """
+    old = stored.select("node_id", F.col("parents").alias("stored_parents"))
+    both = old.join(lineage.select("node_id", F.col("parents").alias("actual_parents")), "node_id", "full")
+    problem = (
+        F.when(F.col("stored_parents").isNull(), "missing").when(F.col("actual_parents").isNull(), "surplus").otherwise("wrong")
+    )
+    return both.where(~same_path(F.col("stored_parents"), F.col("actual_parents"))).select(
+        "node_id", problem.alias("problem"), "stored_parents", "actual_parents"
+    )
+
+
+def lineage_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Nodes of new whose path or status differ from old, with both values (NULL where old lacks the node)."""
+    before = old.select("node_id", F.col("parents").alias("old_parents"), F.col("status").alias("old_status"))
+    after = new.select("node_id", F.col("parents").alias("new_parents"), F.col("status").alias("new_status"))
+    same = same_path(F.col("old_parents"), F.col("new_parents")) & F.col("old_status").eqNullSafe(F.col("new_status"))
+    return after.join(before, "node_id", "left").where(~same).select(
+        "node_id", "old_parents", "old_status", "new_parents", "new_status"
+    )

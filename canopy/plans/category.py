@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.sentinels import ROOT
 from canopy.operators import analysis, edges, transitions
-from canopy.operators.changelog import compact
+from canopy.operators.changelog import compact, lineage_changes
 from canopy.operators.resolve import checkpoint, propagate_paths, resolve_lineage, resolve_state, with_paths
 from canopy.plans.store import LineageStore
 from canopy.session import new_work_dir
@@ -22,6 +22,9 @@ from canopy.sources.readers import read_edge_log, table_path
 
 # The instant that splits the log into an earlier state and a later batch.
 CUTOVER = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+# The period whose changes to the hierarchy are reviewed.
+REVIEW_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+REVIEW_END = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 # Retention window of the child-transition log.
 RETENTION_HOURS = 168
 
@@ -47,6 +50,15 @@ def category_lineage_as_of(spark: SparkSession, tables_dir: str, instant: dt.dat
     return resolve_lineage(_landed_before(category_log(spark, tables_dir), instant))
 
 
+def category_lineage_diff(
+    spark: SparkSession, tables_dir: str, start: dt.datetime = REVIEW_START, end: dt.datetime = REVIEW_END
+) -> DataFrame:
+    """Nodes whose path or status at ``end`` differ from those at ``start``, with both values."""
+    return lineage_changes(
+        category_lineage_as_of(spark, tables_dir, start), category_lineage_as_of(spark, tables_dir, end)
+    )
+
+
 def category_lineage_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineage as the union of its four producers, which never share a node.
 

@@ -294,3 +294,18 @@ SELECT p.node_id AS placeholder_id, d.node_id,
 FROM keyed p JOIN keyed d ON d.k = p.k AND NOT d.placeholder
 WHERE p.placeholder""",
 )
+
+LINEAGE_DIFF_SQL = f"""SELECT n.node_id, o.parents AS old_parents, o.status AS old_status,
+  n.parents AS new_parents, n.status AS new_status
+FROM ({_lineage("(SELECT * FROM category_edges WHERE landed_at < TIMESTAMPTZ '2026-05-01 00:00:00+00')")}) n
+LEFT JOIN ({_lineage("(SELECT * FROM category_edges WHERE landed_at < TIMESTAMPTZ '2026-03-01 00:00:00+00')")}) o
+  ON o.node_id = n.node_id
+WHERE n.parents IS DISTINCT FROM o.parents OR n.status IS DISTINCT FROM o.status"""
+
+STORED_PATH_REPAIRS_SQL = f"""SELECT coalesce(s.node_id, l.node_id) AS node_id,
+  CASE WHEN s.parents IS NULL THEN 'missing' WHEN l.parents IS NULL THEN 'surplus' ELSE 'wrong' END AS problem,
+  s.parents AS stored_parents, l.parents AS actual_parents
+FROM (SELECT node_id, parents FROM path_updates
+      QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY seq DESC) = 1) s
+FULL JOIN ({RESOLVE_LINEAGE_SQL}) l ON l.node_id = s.node_id
+WHERE s.parents IS DISTINCT FROM l.parents"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TABLES = ("category_edges", "place_edges", "org_records", "update_lines", "path_updates")
+TABLES = ("category_edges", "place_edges", "org_records", "update_lines", "path_updates", "part", "lineitem")
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -31,6 +31,8 @@ def _norm(v):
         if v.tzinfo is None:
             v = v.replace(tzinfo=dt.timezone.utc)
         return (v - _EPOCH) // dt.timedelta(microseconds=1)
+    if isinstance(v, float):  # sums depend on the order of addition in their last digits
+        return float(f"{v:.12g}")
     return v
 
 

@@ -42,3 +42,13 @@ def test_summary(spark):
     assert row.asDict() == {
         "log_rows": 7, "transitions": 6, "nodes": 7, "rooted": 3, "undefined": 2, "cyclic": 2, "longest_path": 2,
     }
+
+
+def test_rollup_counts_every_fact_once_on_its_path(spark):
+    lin = resolve_lineage(edge_log(spark, [*CHAIN, ("o", "ghost"), ("x", "y"), ("y", "x")]))
+    facts = [("a", 1.0), ("c", 2.0), ("c", None), ("o", 4.0), ("x", 8.0), ("nowhere", 16.0), (None, 32.0)]
+    out = analysis.rollup(lin, spark.createDataFrame(facts, "node_id string, price double"), "price")
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("a", 1.0, 3.0, 3), ("b", 0.0, 2.0, 2), ("c", 2.0, 2.0, 2),
+        ("ghost", 0.0, 4.0, 1), ("o", 4.0, 4.0, 1), ("x", 8.0, 8.0, 1), ("y", 0.0, 0.0, 0),
+    ]
