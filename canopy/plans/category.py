@@ -7,6 +7,7 @@ that folder with its declared schema, and returns a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -265,23 +266,28 @@ def category_update_lineage(
     return store.changelog().where(F.col("batch_id") == 1).select("node_id", "parents", "status")
 
 
-def category_lineage_changelog(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Monthly changelog: batch yyyymm holds the nodes that month's landings changed.
-
-    Months are applied in order through the lineage store, each writing its own
-    changelog partition, so a rerun replaces nothing and skips committed months.
-    """
-    log = category_log(spark, tables_dir)
+def monthly_batches(log: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """(yyyymm, rows landed in that month of UTC) for every month the log spans, in order."""
     span = log.agg(*(F.unix_seconds(f("landed_at")) for f in (F.min, F.max))).first()
-    store = LineageStore(spark, store_dir or new_work_dir(spark, "monthly"))
     if span[0] is None:
-        return store.changelog()
+        return
     first, last = (dt.datetime.fromtimestamp(s, dt.timezone.utc) for s in span)
     start = dt.datetime(first.year, first.month, 1, tzinfo=dt.timezone.utc)
     while start <= last:
         end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
         # A range of the column itself, in UTC whatever the session's zone is, reaches the scan.
         since, until = (F.timestamp_seconds(F.lit(int(t.timestamp()))) for t in (start, end))
-        store.apply(start.year * 100 + start.month, log.where((F.col("landed_at") >= since) & (F.col("landed_at") < until)))
+        yield start.year * 100 + start.month, log.where((F.col("landed_at") >= since) & (F.col("landed_at") < until))
         start = end
+
+
+def category_lineage_changelog(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Monthly changelog: batch yyyymm holds the nodes that month's landings changed.
+
+    Months are applied in order through the lineage store, each writing its own
+    changelog partition, so a rerun replaces nothing and skips committed months.
+    """
+    store = LineageStore(spark, store_dir or new_work_dir(spark, "monthly"))
+    for month, edges_of_month in monthly_batches(category_log(spark, tables_dir)):
+        store.apply(month, edges_of_month)
     return store.changelog()

@@ -309,3 +309,5 @@ FROM (SELECT node_id, parents FROM path_updates
       QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY seq DESC) = 1) s
 FULL JOIN ({RESOLVE_LINEAGE_SQL}) l ON l.node_id = s.node_id
 WHERE s.parents IS DISTINCT FROM l.parents"""
+
+LINEAGE_CHANGE_FEED_SQL = f"SELECT * FROM ({LINEAGE_CHANGELOG_SQL}) WHERE batch_id > 202603"

@@ -10,7 +10,7 @@ from canopy.operators.transitions import children_index, child_transitions, drop
 from canopy.plans.store import LineageStore
 from canopy.session import new_work_dir
 from canopy.sources import schemas
-from canopy.streaming import ingest, lineage, tail, transitions
+from canopy.streaming import feed, ingest, lineage, tail, transitions
 from tests.small import ROOT, U, as_dict, edge_log
 
 ONCE = {"availableNow": True}
@@ -169,3 +169,17 @@ def test_tail_delivers_each_update_once_after_the_position(spark):
     got = sorted((r.seq, r.parents) for r in tail.delivered(spark, out).collect())
     assert got == [(3, ["p"]), (4, ["p"]), (5, ["p"]), (6, None), (7, ["p"])]
     assert tail.position_before(rows([1, 2, 3]), T0 + dt.timedelta(hours=2, minutes=30)) == 2
+
+
+def test_feed_delivers_committed_batches_once(spark):
+    root, out = new_work_dir(spark, "store"), new_work_dir(spark, "feed")
+    start = lambda: feed.start_change_feed(spark, root, out, 1, trigger=ONCE)
+    store = LineageStore(spark, root)
+    store.apply(1, edge_log(spark, [("a", ROOT)]))
+    _run(start)
+    store.apply(2, edge_log(spark, [("b", "a")], start=2))
+    # Changes without a commit record, as a job that was stopped leaves them.
+    store.lineage().write.parquet(store.commits.partition("changes", 3))
+    _run(start)
+    _run(start)
+    assert [tuple(r) for r in feed.delivered_changes(spark, out).collect()] == [(2, "b", ["a"], "rooted")]
