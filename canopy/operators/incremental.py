@@ -2,7 +2,7 @@
 
 State is one row per node: (node_id, parent_id, seq, parents, status). A batch
 is any edge log. Only the part of the hierarchy the batch can change is
-recomputed:
+recomputed, and only its rows are returned:
 
 1. Per child, the batch's last valid record wins if its seq is above the stored
    one (placeholders have a NULL seq, which any declaration beats). A record at
@@ -11,12 +11,14 @@ recomputed:
    placeholder, superseded records included, so the result does not depend on
    how the log was cut into batches.
 3. Affected nodes: moved or new nodes, new placeholders, every stored node whose
-   path contains one of those (paths are exploded and semi-joined against the
-   moved set), and every stored cyclic node (a cycle may have been broken).
-4. Affected nodes under a sentinel or under an unaffected parent are seeded from
-   the stored parent path; the resolver walks down the affected set only.
-5. New state = unaffected rows (stored values, advanced seq) + recomputed rows;
-   the changes are the recomputed rows whose path or status differ.
+   path contains a moved one, and every stored cyclic node (a cycle may have been
+   broken).
+4. The resolver walks down the affected nodes only, from the sentinels and from
+   the stored paths of their unaffected parents.
+
+The stored state is only scanned and filtered by the IDs concerned, which Spark
+broadcasts while they are few: it is neither shuffled nor written again for a
+small batch.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.paths import CYCLIC, extend_path
+from canopy.functions.paths import CYCLIC
 from canopy.functions.sentinels import UNDEFINED, is_reserved
 from canopy.operators.changelog import lineage_diff
-from canopy.operators.edges import seed_paths, valid_records
+from canopy.operators.edges import current_edges, seed_paths, valid_records
 from canopy.operators.resolve import (
     DEFAULT_FANOUT,
     DEFAULT_MAX_DEPTH,
@@ -37,101 +39,78 @@ from canopy.operators.resolve import (
 )
 from canopy.sources.schemas import LINEAGE_STATE
 
-STATE_COLUMNS = ["node_id", "parent_id", "seq", "parents", "status"]
+STATE_COLUMNS = LINEAGE_STATE.fieldNames()
 
 
 def empty_state(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LINEAGE_STATE)
 
 
-def apply_edges(
+def merged(state: DataFrame, rows: DataFrame) -> DataFrame:
+    """State with ``rows`` in place of those of the same nodes."""
+    return state.join(rows.select("node_id"), "node_id", "left_anti").select(*STATE_COLUMNS).unionByName(rows)
+
+
+def named_nodes(state: DataFrame, batch: DataFrame) -> DataFrame:
+    """Every node the batch names: its new (parent_id, seq), NULL if only a parent, and its stored row."""
+    parent = F.when(F.col("parent_id") == F.col("child_id"), F.lit(UNDEFINED)).otherwise(F.col("parent_id"))
+    declared = current_edges(batch).select(F.col("child_id").alias("node_id"), parent.alias("parent_id"), "seq")
+    parents = valid_records(batch).where(~is_reserved(F.col("parent_id")))
+    named = checkpoint(declared.join(parents.select(F.col("parent_id").alias("node_id")).distinct(), "node_id", "full"))
+    stored = state.join(named.select("node_id"), "node_id", "left_semi").select(
+        "node_id", F.col("parent_id").alias("old_parent"), F.col("seq").alias("old_seq"), "parents", "status"
+    )
+    return named.join(stored, "node_id", "left")
+
+
+def changed_rows(
     state: DataFrame,
     batch: DataFrame,
     *,
     max_depth: int = DEFAULT_MAX_DEPTH,
     fanout: int = DEFAULT_FANOUT,
 ) -> tuple[DataFrame, DataFrame]:
-    """(new_state, changes) after applying an edge batch to a lineage state.
+    """(rows, changes): the state rows that an edge batch replaces or adds, and what it changed.
 
     changes has (node_id, parents, status) for every node that is new or whose
     path or status differ from the stored row.
     """
-    valid = valid_records(batch)
-    last = valid.groupBy("child_id").agg(
-        F.max_by("parent_id", "seq").alias("raw_parent"), F.max("seq").alias("seq")
-    )
-    cand = last.select(
-        F.col("child_id").alias("node_id"),
-        F.when(F.col("raw_parent") == F.col("child_id"), F.lit(UNDEFINED))
-        .otherwise(F.col("raw_parent"))
-        .alias("parent_id"),
-        "seq",
-    )
-    stored = state.select(
-        "node_id", F.col("parent_id").alias("old_parent"), F.col("seq").alias("old_seq")
-    )
-    upd = checkpoint(
-        cand.join(stored, "node_id", "left").where(
-            F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq"))
-        )
-    )
-    moved = upd.where(
-        F.col("old_parent").isNull() | (F.col("old_parent") != F.col("parent_id"))
-    ).select("node_id")
-
-    named = valid.where(~is_reserved(F.col("parent_id"))).select(
-        F.col("parent_id").alias("node_id")
-    ).distinct()
-    new_placeholders = (
-        named.join(state.select("node_id"), "node_id", "left_anti")
-        .join(cand.select("node_id"), "node_id", "left_anti")
-        .select("node_id", F.lit(UNDEFINED).alias("parent_id"), F.lit(None).cast("bigint").alias("seq"))
-    )
-
-    nodes = checkpoint(
-        state.select("node_id", "parent_id", "seq")
-        .join(
-            upd.select("node_id", F.col("parent_id").alias("_np"), F.col("seq").alias("_ns")),
-            "node_id",
-            "full",
-        )
-        .select(
-            "node_id",
-            F.coalesce(F.col("_np"), F.col("parent_id")).alias("parent_id"),
-            F.coalesce(F.col("_ns"), F.col("seq")).alias("seq"),
-        )
-        .unionByName(new_placeholders)
-    )
-
-    # Materialized so that its (usually small) size is known when the exploded
-    # stored paths are semi-joined against it: a small set is broadcast and the
-    # exploded paths are never shuffled.
-    starts = checkpoint(moved.unionByName(new_placeholders.select("node_id")))
+    named = checkpoint(named_nodes(state, batch))
+    newer = named.where("parent_id is not null and (old_seq is null or seq > old_seq)")
+    placeholders = named.where("parent_id is null and old_parent is null").withColumn("parent_id", F.lit(UNDEFINED))
+    updates = newer.unionByName(placeholders)
+    moved = updates.where("old_parent is null or old_parent <> parent_id").select("node_id", "old_parent")
+
+    # A node that was not stored is on no stored path.
+    tops = moved.where("old_parent is not null").select(F.col("node_id").alias("ancestor"))
     below = (
-        state.where(F.col("parents").isNotNull())
-        .select("node_id", F.explode("parents").alias("_anc"))
-        .join(starts.select(F.col("node_id").alias("_anc")), "_anc", "left_semi")
+        state.select("node_id", F.explode("parents").alias("ancestor"))
+        .join(tops, "ancestor", "left_semi")
         .select("node_id")
     )
     stuck = state.where(F.col("status") == F.lit(CYCLIC)).select("node_id")
-    affected = checkpoint(starts.unionByName(below).unionByName(stuck).distinct())
+    affected = checkpoint(moved.select("node_id").unionByName(below).unionByName(stuck).distinct())
 
-    aff = checkpoint(nodes.join(affected, "node_id", "left_semi"))
-    inner = aff.where(~is_reserved(F.col("parent_id"))).join(
-        affected.select(F.col("node_id").alias("parent_id")), "parent_id", "left_anti"
+    old = checkpoint(state.join(affected, "node_id", "left_semi"))
+    edge = ["node_id", "parent_id", "seq"]
+    nodes = checkpoint(
+        old.select(*edge).join(updates.select("node_id"), "node_id", "left_anti")
+        .unionByName(updates.select(*edge).join(affected, "node_id", "left_semi"))
+    )
+    outside = checkpoint(
+        nodes.where(~is_reserved(F.col("parent_id"))).select(F.col("parent_id").alias("node_id")).distinct()
+        .join(affected, "node_id", "left_anti")
     )
-    hung = inner.join(
-        state.select(F.col("node_id").alias("parent_id"), F.col("parents").alias("_pp")), "parent_id"
-    ).select("node_id", extend_path(F.col("_pp"), F.col("parent_id")).alias("parents"))
-    seeds = seed_paths(aff).unionByName(hung)
+    above = state.join(outside, "node_id", "left_semi").select("node_id", "parents")
     paths = propagate_paths(
-        aff.select("node_id", "parent_id"), seeds, max_depth=max_depth, fanout=fanout
+        nodes.select("node_id", "parent_id"), seed_paths(nodes).unionByName(above), max_depth=max_depth, fanout=fanout
     )
-    recomputed = checkpoint(with_paths(aff, paths).select(*STATE_COLUMNS))
+    recomputed = checkpoint(with_paths(nodes, paths).select(*STATE_COLUMNS))
+    restated = updates.join(affected, "node_id", "left_anti").select(*STATE_COLUMNS)
+    return recomputed.unionByName(restated), lineage_diff(recomputed, old)
 
-    kept = nodes.join(affected, "node_id", "left_anti").join(
-        state.select("node_id", "parents", "status"), "node_id"
-    )
-    new_state = kept.select(*STATE_COLUMNS).unionByName(recomputed)
-    changes = lineage_diff(recomputed, state)
-    return new_state, changes
+
+def apply_edges(state: DataFrame, batch: DataFrame, **limits: int) -> tuple[DataFrame, DataFrame]:
+    """(new_state, changes) after applying an edge batch to a lineage state; see changed_rows."""
+    rows, changes = changed_rows(state, batch, **limits)
+    return merged(state, rows), changes

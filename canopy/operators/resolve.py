@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from canopy.functions.paths import extend_path, path_status
 from canopy.functions.sentinels import is_reserved
 from canopy.operators.edges import node_table, seed_paths
-from canopy.session import new_work_dir
+from canopy.session import step_dir
 
 # Children of one parent handled by one join task before the parent is split.
 DEFAULT_FANOUT = 100_000
@@ -53,7 +53,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared storage, so a lost executor costs nothing already written.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, "step")
+    path = step_dir(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canopy.functions.paths import path_status
 from canopy.functions.sentinels import ROOT
 from canopy.operators import analysis, edges, transitions
 from canopy.operators.changelog import compact, lineage_changes
@@ -67,23 +68,15 @@ def category_lineage_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     and every other node the path derived through its parent (NULL on or below a
     cycle); the last part is the resolver's walk from the first three.
     """
-    log = category_log(spark, tables_dir)
-    nodes = checkpoint(edges.node_table(log))
-    state = with_paths(nodes, propagate_paths(nodes.select("node_id", "parent_id"), edges.seed_paths(nodes)))
-    placeholders = nodes.where(F.col("seq").isNull()).select("node_id")
-    selfp = nodes.where("self_parent").select("node_id")
-    under_root = nodes.where(F.col("parent_id") == F.lit(ROOT)).select("node_id")
-    lin = checkpoint(state.select("node_id", "parents", "status"))
-    parts = [
-        lin.join(selfp, "node_id", "left_semi"),
-        lin.join(under_root, "node_id", "left_semi"),
-        lin.join(placeholders, "node_id", "left_semi"),
-        lin.join(selfp.unionByName(under_root).unionByName(placeholders), "node_id", "left_anti"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    nodes = checkpoint(edges.node_table(category_log(spark, tables_dir)))
+    own = [F.col("self_parent"), F.col("parent_id") == F.lit(ROOT), F.col("seq").isNull()]
+    others = nodes.where(~(own[0] | own[1] | own[2]))
+    lineage = with_paths(others, propagate_paths(nodes.select("node_id", "parent_id"), edges.seed_paths(nodes)))
+    lineage = lineage.select("node_id", "parents", "status")
+    for producer in own:
+        paths = edges.seed_paths(nodes.where(producer))
+        lineage = lineage.unionByName(paths.withColumn("status", path_status(F.col("parents"))))
+    return lineage
 
 
 # -- log-level operators -------------------------------------------------------------

@@ -8,7 +8,10 @@ another wrote and a lost executor costs only a recomputation.
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -49,3 +52,39 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run's outputs under the checkpoint root."""
     return f"{checkpoint_root(spark)}/canopy-{label}-{uuid.uuid4().hex[:12]}"
+
+
+_open = threading.local()
+
+
+def step_dir(spark: SparkSession) -> str:
+    """A fresh folder for an intermediate table, which ``temporary_steps`` removes."""
+    path = new_work_dir(spark, "step")
+    if getattr(_open, "steps", None) is not None:
+        _open.steps.append(path)
+    return path
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that this thread makes inside the block when it ends.
+
+    Results computed from them have to be written by then::
+
+        with temporary_steps(spark):
+            resolve_lineage(log).write.parquet(out)
+    """
+    outer, made = getattr(_open, "steps", None), []
+    _open.steps = made
+    try:
+        yield
+    finally:
+        _open.steps = outer
+        for path in made:
+            remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (Hadoop file system API)."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
