@@ -126,9 +126,13 @@ def node_table(log: DataFrame) -> DataFrame:
     return declared.unionByName(placeholders)
 
 
-def seed_paths(nodes: DataFrame) -> DataFrame:
-    """Paths of nodes hanging directly under a sentinel: [] under the root, else ['__undefined__']."""
+def seed_paths(nodes: DataFrame, *extra: str) -> DataFrame:
+    """Paths of nodes hanging directly under a sentinel: [] under the root, else ['__undefined__'].
+
+    Extra columns are carried along.
+    """
     return nodes.where(is_reserved(F.col("parent_id"))).select(
         "node_id",
         F.when(F.col("parent_id") == ROOT, empty_path()).otherwise(undefined_path()).alias("parents"),
+        *extra,
     )

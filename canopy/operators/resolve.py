@@ -38,6 +38,8 @@ from canopy.session import step_dir
 DEFAULT_FANOUT = 100_000
 # Rounds (path length) after which resolution stops with an error.
 DEFAULT_MAX_DEPTH = 10_000
+# Columns of rows that hold only for a time: from since on, until before until (NULL: for good).
+PERIOD = ("since", "until")
 
 
 class DepthLimitExceeded(RuntimeError):
@@ -72,31 +74,42 @@ def heavy_parents(nodes: DataFrame, fanout: int) -> DataFrame:
     )
 
 
+def period_columns(df: DataFrame) -> list[str]:
+    return [c for c in PERIOD if c in df.columns]
+
+
 def salted_children(nodes: DataFrame, heavy: DataFrame, partitions: int) -> DataFrame:
     """(parent_id, salt, node_id), hash-partitioned and sorted on (parent_id, salt).
 
     Kept so, it is neither shuffled nor sorted again by the join of each level.
     """
-    n = nodes.select("node_id", "parent_id").join(heavy, "parent_id", "left")
+    n = nodes.select("node_id", "parent_id", *period_columns(nodes)).join(heavy, "parent_id", "left")
     salt = F.when(F.col("n_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("node_id"), F.col("n_salts")).cast("int")
     )
-    return n.select("parent_id", salt.alias("salt"), "node_id").repartition(
+    return n.select("parent_id", salt.alias("salt"), "node_id", *period_columns(nodes)).repartition(
         partitions, "parent_id", "salt"
     ).sortWithinPartitions("parent_id", "salt")
 
 
 def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFrame:
-    """One hop down: every child of a frontier node with its extended path."""
+    """One hop down: every child of a frontier node with its extended path.
+
+    Where rows have periods, a child has the path while both its parent and the parent's path hold.
+    """
     f = frontier.join(heavy.withColumnRenamed("parent_id", "node_id"), "node_id", "left")
     f = f.select(
         F.col("node_id").alias("parent_id"),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt"),
         "parents",
+        *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier)),
     )
-    return children.join(f, ["parent_id", "salt"]).select(
-        "node_id", extend_path(F.col("parents"), F.col("parent_id")).alias("parents")
-    )
+    below = children.join(f, ["parent_id", "salt"])
+    path = extend_path(F.col("parents"), F.col("parent_id")).alias("parents")
+    if not period_columns(frontier):
+        return below.select("node_id", path)
+    since, until = F.greatest("since", "path_since"), F.least("until", "path_until")
+    return below.where(until.isNull() | (since < until)).select("node_id", path, since.alias("since"), until.alias("until"))
 
 
 def propagate_paths(
@@ -111,6 +124,7 @@ def propagate_paths(
     nodes: (node_id, parent_id), one row per node, already materialized (it is
         read several times); the walk follows only these.
     seeds: (node_id, parents) of the nodes the walk starts from.
+    Both may have the columns of PERIOD; then a node has a row for every stretch of a path.
     """
     spark = nodes.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -121,7 +135,7 @@ def propagate_paths(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        frontier = seeds.select("node_id", "parents")
+        frontier = seeds.select("node_id", "parents", *period_columns(seeds))
         levels = [frontier]
         depth = 0
         while True:

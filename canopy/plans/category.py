@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.paths import path_status
 from canopy.functions.sentinels import ROOT
-from canopy.operators import analysis, edges, transitions
+from canopy.operators import analysis, edges, history, transitions
 from canopy.operators.changelog import compact, lineage_changes
 from canopy.operators.resolve import checkpoint, propagate_paths, resolve_lineage, resolve_state, with_paths
 from canopy.plans.store import LineageStore
@@ -29,6 +29,7 @@ REVIEW_START = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 REVIEW_END = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 # Retention window of the child-transition log.
 RETENTION_HOURS = 168
+HOUR_MICROS = 3_600_000_000
 
 
 def category_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +62,21 @@ def category_lineage_diff(
     )
 
 
+def category_lineage_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every path and status a node ever had, with the time it held, to join facts to the tree of their day."""
+    log = category_log(spark, tables_dir).withColumn("at", F.unix_micros("landed_at"))
+    changes = checkpoint(history.parent_changes(log, HOUR_MICROS))
+    return history.path_history(changes, HOUR_MICROS).select(
+        "node_id", "parents", "status",
+        F.timestamp_micros("since").alias("valid_from"), F.timestamp_micros("until").alias("valid_to"),
+    )
+
+
+def category_move_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parent changes with the number of nodes whose path each of them changed, to find expensive moves."""
+    return history.move_impact(category_log(spark, tables_dir))
+
+
 def category_lineage_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lineage as the union of its four producers, which never share a node.
 

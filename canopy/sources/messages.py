@@ -3,6 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Names that a live message source gives the columns, and those of landed records.
+SOURCE_NAMES = {"key": "record_key", "value": "record_value", "partition": "kafka_partition", "offset": "kafka_offset"}
+
+
+def source_edges(messages: DataFrame) -> DataFrame:
+    """Edge log (see decode_records) of messages as Spark's Kafka source delivers them."""
+    return decode_records(messages.withColumnsRenamed(SOURCE_NAMES), distinct=False)
+
+
+def lineage_messages(changes: DataFrame) -> DataFrame:
+    """Changed paths as messages: key the node, value its parents as JSON, NULL (a tombstone) if cyclic."""
+    return changes.select(F.col("node_id").alias("key"), F.to_json("parents").alias("value"))
+
 
 def decode_records(records: DataFrame, distinct: bool = True) -> DataFrame:
     """Message records -> (seq, kafka_partition, child_id, parent_id).
