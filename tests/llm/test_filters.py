@@ -87,6 +87,13 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharded(with_text_keys(odd.empty(spark)), F.col("text_group")).count() == 0
 
 
+def test_copies_with_scattered_changes_are_dropped(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    docs = odd.documents(spark, [" ".join(words), " ".join(changed), "another text of its own"])
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [0, 2]
+
+
 def test_pipeline_stages_take_effect(spark):
     tables = data_dir("sf0.01")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
