@@ -1,11 +1,12 @@
 """Benchmark decontamination: test items that a document quotes.
 
 The test items are indexed by word with BM25 weights, scaled so that an item scores 1
-against itself. Every passage of every document is a query. Items are in blocks; a term's
-largest weight in a block bounds what it adds to any item there, so only blocks whose
-bound reaches the threshold are scored item by item. Words that most items share are not
-looked at for the bound: all they could add is counted in. An item found this way must
-then be there word for word: most word runs of its question and most of its answer.
+against itself. Of every text, the words inside word runs that test items have too are the
+query. Items are in blocks; a term's largest weight in a block bounds what it adds to any
+item there, so only blocks whose bound reaches the least score are scored item by item.
+Words that most items share are not looked at for the bound: all they could add is counted
+in. An item found this way must then be there word for word: most word runs of its question
+and most of its answer. The least score follows from that, so no such item is missed.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ RUN = 3  # words of a run that is compared
 class Items:
     """Block-max index of test items."""
 
-    def __init__(self, ids: list[int], questions: list[str], answers: list[str], threshold: float) -> None:
-        self.ids, self.threshold = ids, threshold
+    def __init__(self, ids: list[int], questions: list[str], answers: list[str], limits: Limits) -> None:
+        self.ids = ids
         both = [f"{q} {a}" for q, a in zip(questions, answers, strict=True)]
         words = [w.hashes() for w in map(one_text, both)]
         runs = [text.grams(one_text(s), RUN)[0] for s in both]
@@ -35,7 +36,7 @@ class Items:
         ends = [max(len(one_text(q).start) - RUN + 1, 0) for q in questions]
         self.question = [r[:e] for r, e in zip(runs, ends, strict=True)]
         self.answer = [r[e:] for r, e in zip(runs, ends, strict=True)]
-        self.longest = max(map(len, words))
+        self.runs = text.Terms(np.concatenate(runs))
         self.terms = text.Terms(np.concatenate(words))
         n, average = len(words), np.mean([len(w) for w in words])
         weight = np.zeros((len(self.terms.hashes), n), np.float32)
@@ -45,11 +46,13 @@ class Items:
         uses = (weight > 0).sum(axis=1)
         weight *= np.log(1 + (n - uses + 0.5) / (uses + 0.5))[:, None]
         self.weight = weight / weight.sum(axis=0)
+        self.least = np.array([self.least_score(i, w, limits) for i, w in enumerate(words)])
         starts = np.arange(0, n, BLOCK)
+        self.enough = np.minimum.reduceat(self.least, starts)
         self.most = np.maximum.reduceat(self.weight, starts, axis=1)
-        # The most used terms go unread as long as their bounds stay under half the threshold.
+        # The most used terms go unread as long as their bounds stay under half the least score.
         order = np.argsort(-uses, kind="stable")
-        unread = np.cumsum(self.most[order], axis=0).max(axis=1) < threshold / 2
+        unread = (np.cumsum(self.most[order], axis=0) < self.enough / 2).all(axis=1)
         self.read = np.ones(len(uses), bool)
         self.read[order[unread]] = False
         self.spare = self.most[~self.read].sum(axis=0)
@@ -57,32 +60,47 @@ class Items:
         self.first = np.searchsorted(term, np.arange(len(uses) + 1))
         self.block, self.bound = block, self.most[term, block]
 
-    def candidates(self, w: text.Words) -> set[tuple[int, int]]:
-        """(text, item) whose score reaches the threshold in one of the text's passages.
+    def least_score(self, item: int, words: np.ndarray, limits: Limits) -> float:
+        """A score that every text reaches which holds enough of the item's runs.
 
-        A passage is as long as two of the longest item, and the next begins in its middle.
+        A word can only be missing with all runs around it, and a missing run has RUN words.
+        So what the heaviest words for their number of runs weigh is the most to be lost.
         """
-        at, term = self.terms.find(w.hashes())
-        owner = w.owner()[at]
-        # Numbers of half passages; a gap between texts keeps their passages apart.
-        half = (at - w.bounds[owner]) // self.longest
-        sizes = w.counts() // self.longest + 2
-        half += np.concatenate([[0], np.cumsum(sizes)])[owner]
-        rare = self.read[term]
+        parts = (self.question[item], limits.question), (self.answer[item], limits.answer)
+        missing = RUN * sum(int((1 - share) * len(runs) + 1e-9) for runs, share in parts)
+        place = np.arange(len(words))
+        around = np.minimum(place, len(words) - RUN) - np.maximum(place - RUN + 1, 0) + 1
+        term, at = np.unique(self.terms.find(words)[1], return_inverse=True)
+        cost, weight = np.bincount(at, around), self.weight[term, item]
+        order = np.argsort(-weight / cost)
+        cost, weight = cost[order], weight[order]
+        room = np.clip(missing - (np.cumsum(cost) - cost), 0, cost)
+        return 1 - float((weight * room / cost).sum()) - 1e-4
+
+    def candidates(self, w: text.Words) -> set[tuple[int, int]]:
+        """(text, item) whose score reaches the item's least score."""
+        h = w.hashes()
+        runs, inside = text.run_hashes(w, h, RUN)
+        start = self.runs.find(runs)[0]
+        start = start[inside[start]]
+        known = np.unique(np.concatenate([start + k for k in range(RUN)]))
+        at, term = self.terms.find(h[known])
         size = len(self.read)
-        key = np.unique(np.concatenate([half[rare], half[rare] + 1]) * size + np.tile(term[rare], 2))
-        passage, t = key // size, key % size
+        both = np.unique(w.owner()[known[at]] * size + term)
+        owner, term = both // size, both % size
+        rare = self.read[term]
+        one, t = owner[rare], term[rare]
         many = self.first[t + 1] - self.first[t]
         posting = np.repeat(self.first[t] - np.cumsum(many) + many, many) + np.arange(many.sum())
         blocks = self.most.shape[1]
-        key, where = np.unique(np.repeat(passage, many) * blocks + self.block[posting], return_inverse=True)
+        key, where = np.unique(np.repeat(one, many) * blocks + self.block[posting], return_inverse=True)
         bound = np.bincount(where, self.bound[posting], len(key)) + self.spare[key % blocks]
         found = set()
-        for p, b in zip(*divmod(key[bound >= self.threshold - 1e-5], blocks)):
-            lo, hi = np.searchsorted(half, (p - 1, p + 1))
+        for p, b in zip(*divmod(key[bound >= self.enough[key % blocks] - 1e-5], blocks)):
+            lo, hi = np.searchsorted(owner, (p, p + 1))
             items = slice(b * BLOCK, (b + 1) * BLOCK)
-            score = self.weight[np.unique(term[lo:hi]), items].sum(axis=0)
-            found |= {(int(owner[lo]), int(b * BLOCK + i)) for i in np.flatnonzero(score >= self.threshold)}
+            score = self.weight[term[lo:hi], items].sum(axis=0)
+            found |= {(int(p), int(b * BLOCK + i)) for i in np.flatnonzero(score >= self.least[items])}
         return found
 
 
@@ -92,9 +110,8 @@ def one_text(s: str) -> text.Words:
 
 
 class Limits(NamedTuple):
-    """Least score, and least shares of an item's question and answer that a text must hold."""
+    """Least shares of an item's question and answer that a text must hold."""
 
-    score: float = 0.7
     question: float = 0.6
     answer: float = 0.6
 
@@ -118,7 +135,7 @@ def contaminated(docs: DataFrame, items: DataFrame, *, limits: Limits = Limits()
         some = items.where(F.pmod(F.xxhash64("question", "answer"), F.lit(parts)) == part)
         rows = sorted(map(tuple, some.collect()), key=lambda r: (r[1], r[2], r[0] is None, r[0] or 0))
         if rows:
-            index = docs.sparkSession.sparkContext.broadcast(Items(*map(list, zip(*rows)), limits.score))
+            index = docs.sparkSession.sparkContext.broadcast(Items(*map(list, zip(*rows)), limits))
             found = found.union(own.mapInArrow(lambda b, index=index: quoted(b, index.value, limits), schema))
     return found
 

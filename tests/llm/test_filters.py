@@ -72,6 +72,18 @@ def test_leaks_equal_scoring_every_item(spark):
     assert contaminated(odd.documents(spark, texts), question_and_answer(bench.limit(0)), limits=Limits()).count() == 0
 
 
+def test_leaks_without_their_rare_words_are_found(spark):
+    r = random.Random(3)
+    common = [f"c{i}" for i in range(12)]
+    items = [[f"rare{i}x{k}" if k % 16 in (5, 6, 7) else r.choice(common) for k in range(64)] for i in range(30)]
+    # Names are replaced, and the answer stands far from its question, after that one's last words.
+    quote = [["other" if w.startswith("rare") else w for w in item] for item in items]
+    texts = [" ".join([*q[:48], *(f"f{k}" for k in range(500)), *q[46:]]) for q in quote]
+    bench = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = contaminated(odd.documents(spark, texts), question_and_answer(bench)).collect()
+    assert {(i, i) for i in range(30)} <= {(x.doc_id, x.item_id) for x in found}
+
+
 def test_shards_are_even_and_keep_groups_together(spark):
     texts = [None, ""] * 5 + [f"t{i}" for i in range(700)] + [f"g{i % 60}" for i in range(240)] + ["hot"] * 150
     docs = with_text_keys(odd.documents(spark, texts).drop("name"))
