@@ -100,15 +100,17 @@ def with_counts(docs: DataFrame) -> DataFrame:
 def statistics() -> list[Column]:
     """Transformed statistics: word length and the shares of symbols, repeated words and lines.
 
-    They are scaled so that texts of one kind usually differ by less than 1.
+    They are scaled so that texts of one kind usually differ by less than 1, and so that each
+    of them alone can set a text apart: where others repeat nothing, a quarter of the words
+    or two fifths of the lines are too many, and one repeated line of a short text is not.
     """
     n, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     share = lambda a, b: F.sqrt(F.least(F.col(a) / b, F.lit(1.0)))
     return [
         F.log(chars / n) * 5,
         share("n_symbols", chars) * 10,
-        share("n_repeat_words", n) * 2.5,
-        share("n_dup_lines", F.greatest("n_lines", F.lit(1))) * 2,
+        share("n_repeat_words", n) * 4.85,
+        share("n_dup_lines", F.greatest("n_lines", F.lit(1))) * 3.85,
     ]
 
 
@@ -129,6 +131,22 @@ def grouped(rows: DataFrame, least: int) -> DataFrame:
     return rows.join(sizes, F.expr("lang <=> l and source <=> s"), "left").drop("l", "s")
 
 
+def in_own_spread(rows: DataFrame) -> DataFrame:
+    """Divide the shares of repeated words and lines by their spread in the group where that is over 1.
+
+    Most texts repeat nothing, so the most concentrated part of a group does not show how
+    they vary. The spread spans nine tenths of the texts: what a tenth of them have, as
+    repeated lines in lists, does not count as unusual there.
+    """
+    p = len(statistics())
+    ends = [F.percentile_approx(F.col("x")[i], F.array(F.lit(0.05), F.lit(0.95)), 1000) for i in (p - 2, p - 1)]
+    spread = rows.groupBy("group").agg(
+        F.array(*[F.lit(1.0)] * (p - 2), *(F.greatest(F.lit(1.0), (e[1] - e[0]) / 3.3) for e in ends)).alias("spread")
+    )
+    own = F.array(*(F.col("x")[i] / F.col("spread")[i] for i in range(p)))
+    return rows.join(stored(spread), "group").withColumn("x", own).drop("spread")
+
+
 def distance(p: int) -> Column:
     """Squared Mahalanobis distance of x from ``centre`` under the flat inverse covariance."""
     off = [F.col("x")[i] - F.col("centre")[i] for i in range(p)]
@@ -196,6 +214,7 @@ def quality_verdicts(docs: DataFrame, *, least: int = 200, limit: float = 23.5)
     rows = stored(with_counts(docs).withColumn("base_failed", failed), "counts")
     rows = rows.withColumn("x", F.array(*statistics()))
     passed = stored(grouped(rows.where("not base_failed"), least).select("doc_id", "group", "lang", "source", *COUNTS, "x"))
+    passed = stored(in_own_spread(passed))
     judged = outlier_distances(passed.select("group", "x"))
     far = (distance(len(statistics())) / F.col("scale")).alias("distance")
     enough = passed.limit(least).count() == least

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -60,6 +61,24 @@ def test_quality_rejects_junk_and_keeps_clean_documents(spark):
     assert not rows[rows.base_failed].kept.any()
 
 
+def test_each_statistic_alone_rejects_an_outlier(spark):
+    r = random.Random(2)
+    word = lambda: "".join(r.choices("abcdefgh", k=r.randint(3, 8)))
+    line = lambda n=10: " ".join(word() for _ in range(n))
+    usual = ["\n".join(line() for _ in range(20)) for _ in range(400)]
+    passage = line(30)
+    outliers = [
+        " ".join(word() * 4 for _ in range(200)),
+        "\n".join(line() + " ####" for _ in range(20)),
+        "\n".join([passage, *(line() for _ in range(15)), passage]),
+        "\n".join(x for _ in range(20) for x in (line(), "Home")),
+    ]
+    rows = quality_verdicts(odd.documents(spark, usual + outliers)).orderBy("doc_id").collect()
+    assert not any(x.base_failed for x in rows)
+    assert [x.kept for x in rows[400:]] == [False] * 4
+    assert sum(x.kept for x in rows[:400]) > 395
+
+
 def test_quality_of_odd_rows(spark):
     assert quality_verdicts(odd.empty(spark)).count() == 0
     docs = odd.documents(spark, TEXTS, langs=("en", None), sources=(None, "b"))
