@@ -1,12 +1,14 @@
 """Toxicity by the nearest labelled examples.
 
 Terms are whole words and their first four to ten bytes, which stand for the stem. Terms
-that more toxic than clean texts use, beyond chance, span the vector space: each text is its TF-IDF vector in it. A text's nearest examples by cosine are found exactly
+that more toxic than clean texts use, beyond chance, span one vector space, and all terms of
+the examples another: each text is its TF-IDF vector in both. The first sees insults among
+any topic, the second also rare ones and words that are toxic only together. A text's nearest examples by cosine are found exactly
 in an inverted index whose postings are cut into blocks of examples: the largest weights of
 a block bound the cosine of all its examples, and blocks that cannot reach the k-th best
 are skipped. The examples found vote, the nearer the more; the score is the toxic share of
-the votes after correcting for how often each class was sampled, and the examples are
-returned as evidence.
+the votes after correcting for how often each class was sampled. The higher score of the two
+spaces counts, and its examples are returned as evidence.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from canopy.llm import text
 
 STEMS = range(4, 11)
 BLOCK = 64
+WIDE_BLOCK = 256  # for all terms, whose bounds would take much memory
 
 
 def heads(w: text.Words) -> np.ndarray:
@@ -64,6 +67,15 @@ def marker_terms(texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float])
     return np.concatenate(names)[np.concatenate(found) > np.log(max(tried, 2))]
 
 
+def all_terms(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Every term of the texts; none if there is nothing to tell apart."""
+    found = [np.zeros(0, np.uint64)]
+    for _, _, w in text.each_slice(texts) if len(np.unique(toxic)) == 2 else ():
+        words = np.arange(len(w.start))
+        found += [np.unique(term_hashes(w, words, stem)[0]) for stem in (0, *STEMS)]
+    return np.unique(np.concatenate(found))
+
+
 def without_copies(texts: pa.Array) -> np.ndarray:
     """Places of the texts that are no near copies of an earlier one, by minima of their word runs.
 
@@ -84,9 +96,14 @@ def without_copies(texts: pa.Array) -> np.ndarray:
 class Examples:
     """Block-max inverted index of labelled examples."""
 
-    def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float]) -> None:
-        """rates: how many labelled texts stand behind each clean and each toxic example."""
-        self.terms, self.heads = text.Terms(marker_terms(texts, toxic, rates)), None
+    def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float],
+                 terms: np.ndarray | None = None, block: int = BLOCK) -> None:
+        """rates: how many labelled texts stand behind each clean and each toxic example.
+
+        terms: what spans the space, by default the telling terms.
+        """
+        terms = marker_terms(texts, toxic, rates) if terms is None else terms
+        self.terms, self.heads = text.Terms(terms), None
         self.heads = text.Terms(self.counts(texts, heads_only=True))
         doc, term, count = self.counts(texts)
         use = np.bincount(term, minlength=len(self.terms.hashes))
@@ -101,13 +118,14 @@ class Examples:
         self.base = float((worth * toxic)[rest].sum() / max(worth[rest].sum(), 1.0))
         example = np.searchsorted(used, doc)
         order = np.lexsort((example, term))
-        self.example, self.weight = example[order], weight[order]
-        blocks = -(-len(used) // BLOCK)
-        self.most = np.zeros((len(self.idf), blocks))
+        weight = weight.astype(np.float32)  # small types, as every executor holds the index
+        self.example, self.weight = example[order].astype(np.int32), weight[order]
+        blocks = -(-len(used) // block)
+        self.most = np.zeros((len(self.idf), blocks), np.float32)
         # Where the postings of each term begin in each block.
-        key = term[order] * (blocks + 1) + self.example // BLOCK
-        self.first = np.searchsorted(key, np.arange(len(self.idf) * (blocks + 1) + 1)).reshape(-1)
-        np.maximum.at(self.most, (term, example // BLOCK), weight)
+        key = term[order] * (blocks + 1) + self.example // block
+        self.first = np.searchsorted(key, np.arange(len(self.idf) * (blocks + 1) + 1)).astype(np.int32)
+        np.maximum.at(self.most, (term, example // block), weight)
 
     def counts(self, texts: pa.Array, heads_only: bool = False):
         """(text, term, count) of the terms in texts, in order of text; or the heads of words with terms."""
@@ -173,7 +191,7 @@ def toxicity_scores(
     docs: doc_id, text; labels: doc_id, toxic 0 or 1; other columns are ignored. learned: of
     which rows, by doc_id, labels may be learned; the others are held out. At most about
     ``examples`` texts of each class are learned, chosen by hash, without near copies. A text without any telling
-    term, empty and null ones included, scores the toxic rate of examples without them, and
+    term, empty and null ones included, scores at least the toxic rate of examples without them, and
     so does every text if one class has no example. evidence: doc_ids of the examples that
     voted. Rows are kept as they are, repeated ones too.
     """
@@ -189,12 +207,15 @@ def toxicity_scores(
     chosen = chosen.take(pa.array(without_copies(chosen["text"])))
     toxic = chosen["toxic"].to_numpy() == 1
     rates = tuple(sizes.get(c, 0) / max(int((toxic == c).sum()), 1) for c in (0, 1))
-    index = Examples(chosen["doc_id"].to_numpy(), chosen["text"], toxic, rates)
-    model = docs.sparkSession.sparkContext.broadcast(index)
+    known_texts = chosen["doc_id"].to_numpy(), chosen["text"], toxic, rates
+    every = Examples(*known_texts, all_terms(chosen["text"], toxic), WIDE_BLOCK)
+    model = docs.sparkSession.sparkContext.broadcast((Examples(*known_texts), every))
 
     def run(batches):
         for b in batches:
-            scores, evidence = model.value.score(b["text"], k)
+            (scores, evidence), (others, near) = (index.score(b["text"], k) for index in model.value)
+            evidence = [n if o > s else e for s, o, e, n in zip(scores, others, evidence, near, strict=True)]
+            scores = np.maximum(scores, others)
             yield pa.RecordBatch.from_arrays(
                 [b["doc_id"], b["held_out"], pa.array(scores), pa.array(scores >= 0.5).cast(pa.int32()),
                  pa.array(evidence, pa.list_(pa.int64()))],

@@ -42,6 +42,17 @@ def test_held_out_toxicity(spark):
     assert rows[rows.toxic == 0].predicted.mean() < 0.01
 
 
+def test_rare_insults_are_toxic(spark):
+    r = random.Random(6)
+    filler = lambda: " ".join(f"w{r.randint(0, 3000)}" for _ in range(10))
+    # Invented insults; the second is used by 8 examples only.
+    texts = [filler() + (" grumfle" if i < 292 else " zorpkin" if i < 300 else "") for i in range(600)]
+    docs = odd.documents(spark, [*texts, filler() + " zorpkin", filler()])
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(600)], "doc_id long, toxic int")
+    rows = toxicity_scores(docs, labels, F.col("doc_id") < 600).where("doc_id >= 600").orderBy("doc_id").collect()
+    assert [x.predicted for x in rows] == [1, 0]
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = odd.documents(spark, [None, "", "a", "fine words"])
     labels = spark.createDataFrame([(0, 1), (2, None), (3, 0), (None, 1)], "doc_id long, toxic int")
