@@ -11,6 +11,7 @@ from canopy.llm import (
     lm_scores,
     mixing,
     quality,
+    secret_scan,
     sharding,
     shingle_join,
     token_counts,
@@ -83,3 +84,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-likelihood of every document under a model of six sevenths of them."""
     return lm_scores.lm_scores(documents(spark, tables_dir), fold(7) != 2)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: how many of the common kinds, and where all kinds stand."""
+    rows = secret_scan.secret_spans(documents(spark, tables_dir))
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return rows.select(
+        "doc_id", *counts, F.sha2(secret_scan.listed(of(*kinds)), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"),
+    )
