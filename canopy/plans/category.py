@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.paths import path_status
 from canopy.functions.sentinels import ROOT
-from canopy.operators import analysis, edges, history, transitions
+from canopy.operators import analysis, cycles, edges, history, transitions
 from canopy.operators.changelog import compact, lineage_changes
 from canopy.operators.resolve import checkpoint, propagate_paths, resolve_lineage, resolve_state, with_paths
 from canopy.plans.store import LineageStore
@@ -48,6 +48,16 @@ def resolve_category_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolve_lineage(category_log(spark, tables_dir))
 
 
+def category_cycle_safe_lineage(spark: SparkSession, tables_dir: str, refused_dir: str | None = None) -> DataFrame:
+    """Lineage without the updates that would put a category below itself, which are written out.
+
+    The refused updates (seq, child_id, parent_id) go to ``refused_dir``, for repair at their source.
+    """
+    log, out = category_log(spark, tables_dir), refused_dir or new_work_dir(spark, "refused-updates")
+    cycles.refused_records(log).write.mode("errorifexists").parquet(out)
+    return cycles.cycle_safe_lineage(log, spark.read.parquet(out))
+
+
 def category_lineage_as_of(spark: SparkSession, tables_dir: str, instant: dt.datetime = CUTOVER) -> DataFrame:
     """Lineage as it stood at ``instant``: only edges landed before it count."""
     return resolve_lineage(_landed_before(category_log(spark, tables_dir), instant))
