@@ -17,14 +17,16 @@ Scale notes:
   fanout) salt buckets: its children are spread by a hash of their ID and its
   frontier row is copied once per bucket, so no join task holds more than
   ``fanout`` children of one parent however hot that parent is.
-* Every round is cut with a reliable checkpoint, so the plan does not grow with
-  the depth and a lost executor recomputes at most one round.
+* Every round is cut with a reliable checkpoint, so a lost executor recomputes at
+  most one round. All levels lie in one folder and are read as one table, so the
+  plan does not grow with the depth.
+* Below ``WALKED_LEVELS`` levels few nodes are left as a rule, and a chain of
+  thousands may be among them. Their paths double in length with each round, so the
+  rounds grow with the logarithm of the depth.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,20 @@ from canopy.session import step_dir
 DEFAULT_FANOUT = 100_000
 # Rounds (path length) after which resolution stops with an error.
 DEFAULT_MAX_DEPTH = 10_000
+# Levels walked one by one; what lies deeper is reached in steps of doubling length.
+WALKED_LEVELS = 15
 # Columns of rows that hold only for a time: from since on, until before until (NULL: for good).
 PERIOD = ("since", "until")
 
 
+TOO_DEEP = "paths are longer than max_depth={}; raise the limit to resolve them"
+
+
 class DepthLimitExceeded(RuntimeError):
     """Raised when paths are longer than the configured depth limit."""
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
+def checkpoint(df: DataFrame, path: str | None = None) -> DataFrame:
     """Materialize df as a Parquet table in the session's checkpoint folder and read it back.
 
     This cuts the plan's lineage with one write (an RDD checkpoint computes its
@@ -55,7 +62,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
     shared storage, so a lost executor costs nothing already written.
     """
     spark = df.sparkSession
-    path = step_dir(spark)
+    path = path or step_dir(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
@@ -135,23 +142,57 @@ def propagate_paths(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        frontier = seeds.select("node_id", "parents", *period_columns(seeds))
-        levels = [frontier]
-        depth = 0
+        frontier = first = seeds.select("node_id", "parents", *period_columns(seeds))
+        folder, depth = step_dir(spark), 0
         while True:
-            nxt = checkpoint(expand(frontier, children, heavy))
-            if nxt.isEmpty():
+            frontier = checkpoint(expand(frontier, children, heavy), f"{folder}/{depth}")
+            if frontier.isEmpty():
                 break
             depth += 1
             if depth > max_depth:
-                raise DepthLimitExceeded(
-                    f"paths are longer than max_depth={max_depth}; raise the limit to resolve them"
-                )
-            levels.append(nxt)
-            frontier = nxt
+                raise DepthLimitExceeded(TOO_DEEP.format(max_depth))
+            if depth == WALKED_LEVELS and not period_columns(seeds):
+                break
     finally:
         children.unpersist()
-    return reduce(DataFrame.unionByName, levels)
+    levels = spark.read.schema(frontier.schema).option("recursiveFileLookup", "true").parquet(folder)
+    reached = first.unionByName(levels)
+    if depth == WALKED_LEVELS and not period_columns(seeds):
+        reached = reached.unionByName(deeper_paths(inner, reached, frontier, depth, max_depth))
+    return reached
+
+
+def deeper_paths(nodes: DataFrame, reached: DataFrame, frontier: DataFrame, depth: int, limit: int) -> DataFrame:
+    """Paths of the nodes below ``frontier``, level ``depth`` and the last of the ``reached`` paths.
+
+    Every node starts with the step to its parent. In each round it goes on by the steps that
+    the node it has come to took, until it comes to the frontier. Nodes on or below a cycle
+    never do; they are left out as soon as they meet a node twice, or when all paths within
+    the depth limit are complete.
+    """
+    rest = nodes.select("node_id", "parent_id").join(reached, "node_id", "left_anti")
+    top = frontier.select(F.col("node_id").alias("parent_id"), F.col("parents").alias("above"))
+    # up is the node come to, NULL once the path is complete.
+    paths = checkpoint(rest.join(top, "parent_id", "left").select(
+        "node_id", F.when(F.col("above").isNull(), F.col("parent_id")).alias("up"),
+        F.concat(F.coalesce("above", F.array().cast("array<string>")), F.array("parent_id")).alias("parents"),
+        F.lit(1).alias("steps"),
+    ))
+    length = 1
+    while depth + length <= limit and not paths.where("up is not null").isEmpty():
+        done, below = paths.where("up is null"), paths.where("up is not null").alias("below")
+        longer = below.join(paths.alias("on"), F.col("below.up") == F.col("on.node_id")).select(
+            "below.node_id", "on.up", F.concat("on.parents", "below.parents").alias("parents"),
+            (F.col("on.steps") + F.col("below.steps")).alias("steps"),
+        )
+        paths = checkpoint(done.unionByName(
+            longer.where(F.col("up").isNull() | (F.size(F.array_distinct("parents")) == F.size("parents")))
+        ))
+        length *= 2
+    done = paths.where("up is null")
+    if not done.where(F.col("steps") > limit - depth).isEmpty():
+        raise DepthLimitExceeded(TOO_DEEP.format(limit))
+    return done.select("node_id", "parents")
 
 
 def with_paths(nodes: DataFrame, paths: DataFrame) -> DataFrame:

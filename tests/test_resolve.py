@@ -1,7 +1,10 @@
 """End-to-end lineage cases: each log's expected paths, traced by hand."""
 
+import random
+
 import pytest
 
+from canopy.operators import resolve
 from canopy.operators.resolve import DepthLimitExceeded, resolve_lineage
 from tests.small import CHAIN, ROOT, U, as_dict, edge_log, statuses
 
@@ -85,3 +88,21 @@ def test_hot_parent_is_split(spark):
     assert all(got[f"k{i}"] == ("hub",) for i in range(500))
     assert got["g"] == ("hub", "k7")
     assert len(got) == 502
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    length, rounds = 600, []
+    pairs = [("c0", ROOT)] + [(f"c{i}", f"c{i - 1}") for i in range(1, length)]
+    pairs += [("low", f"c{length - 1}"), ("x", "y"), ("y", "z"), ("z", "x"), ("below", "x"), ("ph1", "ph0")]
+    random.Random(1).shuffle(pairs)
+    log = edge_log(spark, pairs)
+    write = resolve.checkpoint
+    monkeypatch.setattr(resolve, "checkpoint", lambda *a: rounds.append(a) or write(*a))
+    paths = as_dict(resolve.resolve_lineage(log))
+    assert len(rounds) < 32
+    assert paths["low"] == tuple(f"c{i}" for i in range(length)) and len(paths) == length + 7
+    assert all(len(paths[f"c{i}"]) == i for i in range(length)) and paths["ph1"] == (U, "ph0")
+    assert [paths[x] for x in ("x", "y", "z", "below")] == [None] * 4
+    with pytest.raises(resolve.DepthLimitExceeded):
+        resolve.resolve_lineage(log, max_depth=length - 1)
+    assert resolve.resolve_lineage(log, max_depth=length).count() == length + 7
