@@ -131,7 +131,7 @@ def mixed(
     """
     clash = ["row", "pattern", "source_size", "target", "copies", "taken", "passes", "extra", "target_source"]
     known = docs.drop(*clash).withColumn("pattern", F.xxhash64(F.size("sources"), F.array_sort("sources")))
-    known = stored(known.withColumn("row", F.monotonically_increasing_id()), "mix")
+    known = stored(known.withColumn("row", F.monotonically_increasing_id()))
     totals = known.groupBy("pattern").agg(F.sum("size").alias("size"), F.first("sources").alias("sources")).collect()
     totals = sorted((t for t in totals if t.sources), key=lambda t: [(s is None, s or "") for s in t.sources])
     names = sorted({s for t in totals for s in t.sources}, key=lambda s: (s is None, s or ""))

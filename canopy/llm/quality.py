@@ -211,7 +211,7 @@ def quality_verdicts(docs: DataFrame, *, least: int = 200, limit: float = 23.5)
     there is nothing to compare with and the plain rules alone decide.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    rows = stored(with_counts(docs).withColumn("base_failed", failed), "counts")
+    rows = stored(with_counts(docs).withColumn("base_failed", failed))
     rows = rows.withColumn("x", F.array(*statistics()))
     passed = stored(grouped(rows.where("not base_failed"), least).select("doc_id", "group", "lang", "source", *COUNTS, "x"))
     passed = stored(in_own_spread(passed))

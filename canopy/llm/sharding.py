@@ -88,7 +88,7 @@ def sharded(docs: DataFrame, group: Column, *, shards: int = 40, rounds: int = 6
     columns named shard and slot are replaced. An empty table stays empty.
     """
     known = docs.drop(*OWN).withColumns({"row": F.monotonically_increasing_id(), "unit": group})
-    known = stored(known, "shard")
+    known = stored(known)
     rows = known.select("row", "unit", F.xxhash64("row").alias("place"))
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]

@@ -243,7 +243,7 @@ def similar_groups(
     an empty set and links with nothing. A row with a null doc_id links only with documents
     of an equal set and gets their component, or null. Sets are named by 64-bit hashes.
     """
-    sets = stored(shingled(docs, words, percent), "shingles")
+    sets = stored(shingled(docs, words, percent))
     keys = sets.select("name", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last"))
     shared = shared.where("first <> last").select("key", "first")
@@ -252,7 +252,7 @@ def similar_groups(
     first = sets.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     wanted = families.join(first, "name").where("doc_id is not null")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = stored(member_sets(texts.join(wanted, "doc_id"), words), "members")
+    members = stored(member_sets(texts.join(wanted, "doc_id"), words))
     links = links_in_families(members, percent, tile)
     roots = connected_components(links).withColumnsRenamed({"node": "name"})
     out = sets.select("doc_id", "n_shingles", "name").join(roots, "name", "left")

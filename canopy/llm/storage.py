@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.session import new_work_dir
+from canopy.session import new_work_dir, step_dir, temporary_steps
 
 
-def stored(df: DataFrame, label: str = "llm") -> DataFrame:
+def stored(df: DataFrame) -> DataFrame:
     """Write df to the session's shared work folder and read it back.
 
     Later steps read the table instead of computing it again, and the loss of an
-    executor costs nothing that is already written.
+    executor costs nothing that is already written. ``temporary_steps`` removes the table.
     """
-    path = new_work_dir(df.sparkSession, label)
+    return _written(df, step_dir(df.sparkSession))
+
+
+def result_of(spark: SparkSession, find: Callable[[], DataFrame]) -> DataFrame:
+    """What ``find`` returns, written, without the tables it stored on the way."""
+    with temporary_steps(spark):
+        return _written(find(), new_work_dir(spark, "result"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from canopy.llm import text
+from canopy.llm.storage import stored
 
 STEMS = range(4, 11)
 BLOCK = 64
@@ -223,6 +224,8 @@ def toxicity_scores(
             )
 
     held_out = (~F.coalesce(learned, F.lit(False))).alias("held_out")
-    return own.select("doc_id", "text", held_out).mapInArrow(
+    scored = stored(own.select("doc_id", "text", held_out).mapInArrow(
         run, "doc_id long, held_out boolean, score double, predicted int, evidence array<long>"
-    )
+    ))
+    model.destroy()  # every executor holds a copy of the indexes, on its disk too
+    return scored
