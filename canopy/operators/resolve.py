@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from canopy.functions.paths import extend_path, path_status
 from canopy.functions.sentinels import is_reserved
 from canopy.operators.edges import node_table, seed_paths
+from canopy.operators.periods import busy_keys, overlaps_in_cells
 from canopy.session import step_dir
 
 # Children of one parent handled by one join task before the parent is split.
@@ -111,12 +112,22 @@ def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFr
         "parents",
         *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier)),
     )
-    below = children.join(f, ["parent_id", "salt"])
     path = extend_path(F.col("parents"), F.col("parent_id")).alias("parents")
     if not period_columns(frontier):
-        return below.select("node_id", path)
+        return children.join(f, ["parent_id", "salt"]).select("node_id", path)
+    busy = checkpoint(busy_keys(frontier, "node_id")).withColumnRenamed("node_id", "parent_id")
+    hot = not busy.isEmpty()
+    below = children.join(f.join(busy, "parent_id", "left_anti") if hot else f, ["parent_id", "salt"])
     since, until = F.greatest("since", "path_since"), F.least("until", "path_until")
-    return below.where(until.isNull() | (since < until)).select("node_id", path, since.alias("since"), until.alias("until"))
+    found = below.where(until.isNull() | (since < until)).select("node_id", path, since.alias("since"), until.alias("until"))
+    if not hot:
+        return found
+    # Where a parent's path changed often, its children are joined to it by time as well.
+    above = frontier.withColumnRenamed("node_id", "parent_id").join(busy, "parent_id", "left_semi")
+    held = children.drop("salt").join(busy, "parent_id", "left_semi")
+    pairs = overlaps_in_cells(held, above, "parent_id").select(
+        "left.node_id", "right.parents", "left.parent_id", "since", "until")
+    return found.unionByName(pairs.select("node_id", path, "since", "until"))
 
 
 def propagate_paths(

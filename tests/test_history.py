@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from canopy.operators import history
+from canopy.operators import history, periods, resolve
 from canopy.operators.resolve import checkpoint, resolve_lineage
 from tests.small import ROOT, U, as_dict
 
@@ -43,3 +43,11 @@ def test_moves_count_the_nodes_they_change(spark):
         0: ("a", U, ROOT, 0), 1: ("b", U, "a", 0), 2: ("c", U, "b", 0), 4: ("x", U, ROOT, 0), 5: ("b", "a", "x", 2),
         6: ("x", ROOT, "c", 3), 7: ("x", "c", ROOT, 3), 8: ("g", U, "ghost", 0), 9: ("ghost", U, ROOT, 2), 10: ("a", ROOT, U, 1),
     }
+
+
+def test_parents_that_changed_often_are_joined_by_time(spark, monkeypatch):
+    log = spark.createDataFrame(list(_log(40)), "at long, seq long, child_id string, parent_id string")
+    changes = checkpoint(history.parent_changes(log))
+    plain = sorted(map(repr, history.path_history(changes).collect()))
+    monkeypatch.setattr(resolve, "busy_keys", lambda rows, key: periods.busy_keys(rows, key, 1))
+    assert sorted(map(repr, history.path_history(changes).collect())) == plain
