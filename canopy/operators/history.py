@@ -100,3 +100,14 @@ def move_impact(log: DataFrame) -> DataFrame:
         F.col("parent_id").alias("new_parent_id"),
     ).where("seq is not null and old_parent_id <> new_parent_id")
     return moves.join(changed, "seq", "left").withColumn("changed_nodes", F.coalesce("changed_nodes", F.lit(0).cast("bigint")))
+
+
+def parents_to_restore(before: DataFrame, now: DataFrame) -> DataFrame:
+    """(child_id, parent_id): the updates that give every node of ``before`` its parent of then back.
+
+    Both are node tables (node_id, parent_id). Nodes that came later are left where they are.
+    """
+    then = before.select("node_id", F.col("parent_id").alias("then"))
+    return then.join(now.select("node_id", "parent_id"), "node_id").where("then <> parent_id").select(
+        F.col("node_id").alias("child_id"), F.col("then").alias("parent_id")
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from canopy.functions.paths import path_status
 from canopy.functions.sentinels import ROOT
-from canopy.operators import analysis, cycles, edges, history, transitions
+from canopy.operators import analysis, cycles, edges, history, ranges, transitions
 from canopy.operators.changelog import compact, lineage_changes
 from canopy.operators.resolve import checkpoint, propagate_paths, resolve_lineage, resolve_state, with_paths
 from canopy.plans.store import LineageStore
@@ -266,6 +266,17 @@ def category_rejected_updates(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def category_subtree_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category numbers by which reports select a whole subtree with one range filter."""
+    return ranges.subtree_ranges(resolve_category_lineage(spark, tables_dir))
+
+
+def category_undo_reparenting(spark: SparkSession, tables_dir: str, instant: dt.datetime = CUTOVER) -> DataFrame:
+    """Updates to append to the log so that the categories known at ``instant`` get their paths of then back."""
+    log = category_log(spark, tables_dir)
+    return history.parents_to_restore(edges.node_table(_landed_before(log, instant)), edges.node_table(log))
+
+
 # -- incremental ---------------------------------------------------------------------
 
 
