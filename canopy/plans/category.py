@@ -174,7 +174,7 @@ def category_expire_child_transitions(
 ) -> DataFrame:
     """Child transitions landed within ``hours`` of the log's last landing, written out."""
     log = category_log(spark, tables_dir)
-    last_landed = log.agg(F.max("landed_at")).first()[0]
+    last_landed = log.agg(F.max(F.unix_micros("landed_at"))).first()[0]
     changes = transitions.drop_redundant_transitions(
         transitions.parent_transitions(log, carry=("landed_at",))
     )
@@ -182,7 +182,8 @@ def category_expire_child_transitions(
     if last_landed is None:
         kept = moves.where(F.lit(False))
     else:
-        kept = moves.where(F.col("landed_at") >= F.lit(last_landed - dt.timedelta(hours=hours)))
+        # Hours are exact: no clock changes come into it.
+        kept = moves.where(F.col("landed_at") >= F.timestamp_micros(F.lit(last_landed - hours * HOUR_MICROS)))
     out = out_dir or new_work_dir(spark, "child-transitions")
     kept.write.mode("errorifexists").parquet(out)
     return spark.read.schema(schemas.EXPIRING_CHILD_TRANSITIONS).parquet(out)
