@@ -1,10 +1,11 @@
 """Join of documents whose sets of word n-grams overlap almost fully, and its groups.
 
-Finding candidates. Two sets with Jaccard similarity of at least t differ in at most
-(a + b)(1 - t)/(1 + t) members. Sets are banded by size, and in each band a set is dealt
-over a few more parts than members can differ, so two similar sets have at least
-``SPARE`` parts in common, member for member. Only sets that share a whole part meet; a
-passage that thousands of documents quote does not bring them together.
+Finding candidates. Members are ranked by how often they occur in all texts, the rarest
+first; the ranks come from a table of counts by hash, of fixed size. Two sets with Jaccard
+similarity of at least t share a t-th of the members of each, so the rarest member that they
+share is among the rarest 1 - t of both. Only sets that share such a member meet. The ranking
+decides how many sets meet, not which similar ones are found; with it, a passage that
+thousands of documents quote does not bring them together.
 
 Comparing. Sets that may be linked, directly or through others, lie in one family. A
 family is cut into tiles of bounded size. In a tile, sets are compared in order of size
@@ -17,6 +18,7 @@ the family's main component visits all its tiles, so that no link is missed.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,53 +30,24 @@ from pyspark.sql import functions as F
 from canopy.llm import text
 from canopy.llm.storage import connected_components, stored
 
-SPARE = 3  # parts that two similar sets share at least
+CELLS = 22  # bits of a member's hash that name its cell in the table of counts
+PIECE = 14  # bits of a cell that name its place in a piece of the table
 WORDS_OF_BITS = 8  # 64-bit words of a set's bitmap
 TILE = 1_000_000  # members of all sets of a tile, about
 
 
-def band_edges(top: int = 1 << 40) -> np.ndarray:
-    edges = [0]
-    while edges[-1] < top:
-        edges.append(max(edges[-1] + 1, int(edges[-1] * 1.4)))
-    return np.array(edges)
-
-
-EDGES = band_edges()
-
-
-def most_apart(size: np.ndarray, percent: int) -> np.ndarray:
-    """Members in which two similar sets of at most this size can differ."""
-    return 2 * size * (100 - percent) // (100 + percent)
-
-
 def set_name(members: np.ndarray) -> np.uint64:
     return text.mix(np.add.reduce(text.mix(members + np.uint64(77))) + np.uint64(len(members)))
 
 
-def part_keys(members: np.ndarray, percent: int) -> np.ndarray:
-    """Keys under which a set meets every set similar to it."""
-    n, keys = len(members), []
-    own = int(np.searchsorted(EDGES, n)) - 1
-    for band in (own, own + 1):
-        if band > own and 100 * n < percent * (EDGES[band] + 1):
-            break
-        apart = int(most_apart(EDGES[band + 1], percent))
-        if not apart:  # only equal sets are similar here
-            continue
-        parts = apart + SPARE
-        part = (members % np.uint64(parts)).astype(np.int64)
-        # Two exact sums of 32-bit halves make the 64-bit sum of a part.
-        scrambled = text.mix(members)
-        low = np.bincount(part, (scrambled & np.uint64(0xFFFFFFFF)).astype(float), parts)
-        high = np.bincount(part, (scrambled >> np.uint64(32)).astype(float), parts)
-        total = low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        filled = np.bincount(part, minlength=parts) > 0
-        # Equal parts may all be empty only if SPARE parts are.
-        used = filled if (~filled).sum() < SPARE else np.ones(parts, bool)
-        keys.append(text.mix(total[used] + text.mix(place[used])))
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+def cells(members: np.ndarray) -> np.ndarray:
+    return (members >> np.uint64(64 - CELLS)).astype(np.int64)
+
+
+def meeting_keys(members: np.ndarray, uses: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest members of a set in order, one of which every similar set has among its own."""
+    shared = -(-percent * len(members) // 100)  # with any similar set, at least
+    return members[np.argsort(uses[cells(members)], kind="stable")[:len(members) - shared + 1]]
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -85,8 +58,43 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield np.unique(runs[bounds[t]:bounds[t + 1]])
 
 
+def member_uses(docs: DataFrame, n: int) -> np.ndarray:
+    """How many sets use the members of each cell, over all documents.
+
+    Every task sends its counts in packed pieces, which are added up one by one.
+    """
+    pieces, size = 1 << (CELLS - PIECE), 1 << PIECE
+
+    def count(batches):
+        uses = np.zeros(1 << CELLS, np.uint32)
+        for b in batches:
+            for members in shingle_sets(b["text"], n):
+                np.add.at(uses, cells(members), np.uint32(1))
+        packed = [zlib.compress(u.tobytes(), 1) for u in uses.reshape(pieces, size)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array(packed)], ["piece", "uses"])
+
+    def add(batches):
+        total: dict[int, np.ndarray] = {}
+        for b in batches:
+            for piece, packed in zip(b["piece"].to_pylist(), b["uses"], strict=True):
+                uses = np.frombuffer(zlib.decompress(packed.as_py()), np.uint32)
+                total[piece] = total.get(piece, np.zeros(size, np.int64)) + uses
+        packed = [np.minimum(u, 2**32 - 1).astype(np.uint32).tobytes() for u in total.values()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(total, pa.int32()), pa.array(packed, pa.binary())], ["piece", "uses"]
+        )
+
+    schema = "piece int, uses binary"
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(count, schema)
+    uses = np.zeros((pieces, size), np.uint32)
+    for r in counted.repartition("piece").mapInArrow(add, schema).collect():
+        uses[r.piece] = np.frombuffer(r.uses, np.uint32)
+    return uses.ravel()
+
+
 def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(doc_id, n_shingles, name, keys) of every document."""
+    """(doc_id, n_shingles, name, keys) of every document, written."""
+    uses = docs.sparkSession.sparkContext.broadcast(member_uses(docs, n))
 
     def run(batches):
         for b in batches:
@@ -94,8 +102,7 @@ def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for members in shingle_sets(b["text"], n):
                 sizes.append(len(members))
                 names.append(set_name(members).astype(np.int64) if len(members) else 0)
-                keys.append(part_keys(members, percent).view(np.int64) if len(members) else
-                            np.zeros(0, np.int64))
+                keys.append(meeting_keys(members, uses.value, percent).view(np.int64))
             ends = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = np.concatenate(keys) if keys else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -104,9 +111,11 @@ def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ["doc_id", "n_shingles", "name", "keys"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    sets = stored(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         run, "doc_id long, n_shingles long, name long, keys array<long>"
-    )
+    ))
+    uses.destroy()
+    return sets
 
 
 def member_sets(docs: DataFrame, n: int) -> DataFrame:
@@ -243,14 +252,15 @@ def similar_groups(
     an empty set and links with nothing. A row with a null doc_id links only with documents
     of an equal set and gets their component, or null. Sets are named by 64-bit hashes.
     """
-    sets = stored(shingled(docs, words, percent))
+    sets = shingled(docs, words, percent)
     keys = sets.select("name", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("name").alias("first"), F.max("name").alias("last"))
-    shared = shared.where("first <> last").select("key", "first")
+    # Written, so that Spark sees how few there are, as are the documents to compare.
+    shared = stored(shared.where("first <> last").select("key", "first"))
     meets = keys.join(shared, "key").where("name <> first").select(F.col("first").alias("a"), F.col("name").alias("b"))
     families = connected_components(meets).withColumnsRenamed({"node": "name", "root": "family"})
     first = sets.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
-    wanted = families.join(first, "name").where("doc_id is not null")
+    wanted = stored(families.join(first, "name").where("doc_id is not null"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     members = stored(member_sets(texts.join(wanted, "doc_id"), words))
     links = links_in_families(members, percent, tile)

@@ -42,11 +42,12 @@ def varied(seed=5):
     return texts
 
 
-@pytest.mark.parametrize("tile", [1_000_000, 2_000])
-def test_groups_match_comparing_all_pairs(spark, tile):
+@pytest.mark.parametrize("words, percent, tile", [(3, 90, 1_000_000), (3, 90, 2_000), (5, 80, 1_000_000), (2, 60, 2_000)])
+def test_groups_match_comparing_all_pairs(spark, words, percent, tile):
     texts = varied()
-    got = {r[0]: (r[1], r[2]) for r in similar_groups(odd.documents(spark, texts, first=3), tile=tile).collect()}
-    want = brute([(i + 3, t) for i, t in enumerate(texts)])
+    docs = odd.documents(spark, texts, first=3)
+    got = {r[0]: (r[1], r[2]) for r in similar_groups(docs, words=words, percent=percent, tile=tile).collect()}
+    want = brute([(i + 3, t) for i, t in enumerate(texts)], words, percent)
     assert got == want
     assert len({c for _, c in want.values()}) < len(texts) - 50
 
