@@ -6,7 +6,8 @@ the examples another: each text is its TF-IDF vector in both. The first sees ins
 any topic, the second also rare ones and words that are toxic only together. A text's nearest examples by cosine are found exactly
 in an inverted index whose postings are cut into blocks of examples: the largest weights of
 a block bound the cosine of all its examples, and blocks that cannot reach the k-th best
-are skipped. The examples found vote, the nearer the more; the score is the toxic share of
+are skipped. Words that many examples use would fill long postings; their weights are kept as
+full rows instead, which are multiplied for many texts at once. The examples found vote, the nearer the more; the score is the toxic share of
 the votes after correcting for how often each class was sampled. The higher score of the two
 spaces counts, and its examples are returned as evidence.
 """
@@ -24,6 +25,8 @@ from canopy.llm.storage import stored
 STEMS = range(4, 11)
 BLOCK = 64
 WIDE_BLOCK = 256  # for all terms, whose bounds would take much memory
+COMMON = 0.1  # share of the examples above which a term of all terms is kept as a full row
+ROWS = 256  # texts whose common terms are looked up together
 
 
 def heads(w: text.Words) -> np.ndarray:
@@ -98,10 +101,11 @@ class Examples:
     """Block-max inverted index of labelled examples."""
 
     def __init__(self, ids: np.ndarray, texts: pa.Array, toxic: np.ndarray, rates: tuple[float, float],
-                 terms: np.ndarray | None = None, block: int = BLOCK) -> None:
+                 terms: np.ndarray | None = None, block: int = BLOCK, common: float = 1.0) -> None:
         """rates: how many labelled texts stand behind each clean and each toxic example.
 
-        terms: what spans the space, by default the telling terms.
+        terms: what spans the space, by default the telling terms. common: terms that more than
+        this share of the examples use have no postings but a row with their weight in each example.
         """
         terms = marker_terms(texts, toxic, rates) if terms is None else terms
         self.terms, self.heads = text.Terms(terms), None
@@ -120,13 +124,22 @@ class Examples:
         example = np.searchsorted(used, doc)
         order = np.lexsort((example, term))
         weight = weight.astype(np.float32)  # small types, as every executor holds the index
+        often = np.flatnonzero(use > common * len(used))
+        self.row = np.full(len(use), -1, np.int32)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), len(used)), np.float32)
+        full = self.row[term] >= 0
+        self.rows[self.row[term[full]], example[full]] = weight[full]
+        order = order[~full[order]]
         self.example, self.weight = example[order].astype(np.int32), weight[order]
-        blocks = -(-len(used) // block)
+        self.starts = np.arange(0, len(used), block)
+        blocks = len(self.starts)
         self.most = np.zeros((len(self.idf), blocks), np.float32)
         # Where the postings of each term begin in each block.
         key = term[order] * (blocks + 1) + self.example // block
         self.first = np.searchsorted(key, np.arange(len(self.idf) * (blocks + 1) + 1)).astype(np.int32)
-        np.maximum.at(self.most, (term, example // block), weight)
+        np.maximum.at(self.most, (term[order], self.example // block), self.weight)
+        self.block = np.arange(len(used)) // block
 
     def counts(self, texts: pa.Array, heads_only: bool = False):
         """(text, term, count) of the terms in texts, in order of text; or the heads of words with terms."""
@@ -135,13 +148,22 @@ class Examples:
         for i, _, w in text.each_slice(texts):
             head = heads(w)
             words = self.heads.find(head)[0] if self.heads else np.arange(len(head))
-            keys = []
-            for stem in (0, *STEMS):
-                h, long = term_hashes(w, words, stem)
+            # Each distinct word is looked up once.
+            _, first, name = np.unique(w.hashes()[words], return_index=True, return_inverse=True)
+            pair, many = np.unique(w.owner()[words] * max(len(first), 1) + name, return_counts=True)
+            owner, name = np.divmod(pair, max(len(first), 1))
+            terms = np.full((len(STEMS) + 1, len(w.start)), -1, np.int64)
+            for kind, stem in zip(terms, (0, *STEMS)):
+                h, long = term_hashes(w, words[first], stem)
                 at, term = self.terms.find(h)
                 starts.append(np.unique(head[long[at]]) if heads_only else starts[0])
-                keys.append(w.owner()[long[at]] * size + term)
-            key, count = np.unique(np.concatenate(keys), return_counts=True)
+                kind[long[at]] = term
+            terms = terms[:, words[first]][:, name]
+            kind, at = np.nonzero(terms >= 0)
+            key = owner[at] * size + terms[kind, at]
+            order = np.argsort(key)
+            key, start = np.unique(key[order], return_index=True)
+            count = np.add.reduceat(many[at][order], start) if len(key) else start
             found.append(np.stack([key // size + i, key % size, count]))
         return np.concatenate(starts) if heads_only else tuple(np.concatenate(found, axis=1))
 
@@ -149,23 +171,45 @@ class Examples:
         weight = (1 + np.log(count)) * self.idf[term]
         return weight / np.sqrt(np.bincount(row, weight**2, rows))[row]
 
-    def cosines(self, term: np.ndarray, weight: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def common_parts(self, row: np.ndarray, term: np.ndarray, weight: np.ndarray, rows: int) -> np.ndarray:
+        """What common terms add to the cosine of every text with every example."""
+        often = self.row[term] >= 0
+        texts = np.zeros((rows, len(self.rows)), np.float32)
+        texts[row[often], self.row[term[often]]] = weight[often]
+        return texts @ self.rows
+
+    def cosines(
+        self, term: np.ndarray, weight: np.ndarray, part: np.ndarray, blocks: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Examples in the given blocks that share a term with the text, and their cosines."""
         cell = (term[:, None] * (self.most.shape[1] + 1) + blocks).ravel()
         start, many = self.first[cell], self.first[cell + 1] - self.first[cell]
         posting = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
         share = np.repeat(np.repeat(weight, len(blocks)), many) * self.weight[posting]
-        total = np.bincount(self.example[posting], share)
-        hit = np.flatnonzero(total)
+        total = np.bincount(self.example[posting], share, len(part)) + part
+        looked_at = np.zeros(len(self.starts), bool)
+        looked_at[blocks] = True
+        hit = np.flatnonzero((total > 0) & looked_at[self.block])
         return hit, total[hit]
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k examples of highest cosine, and the cosines; of equal ones, the first."""
-        bound = weight @ self.most[term]
+    def nearest(
+        self, term: np.ndarray, weight: np.ndarray, k: int, part: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The k examples of highest cosine, and the cosines; of equal ones, the first.
+
+        term, weight: the text's terms with postings; part: what its common terms add.
+        """
+        part = np.zeros(len(self.ids)) if part is None else part
+        bound = weight @ self.most[term] + np.maximum.reduceat(part, self.starts)
         # The most promising blocks give a k-th best cosine that every other block has to reach.
-        _, cosine = self.cosines(term, weight, np.argsort(-bound)[:2])
+        best = np.argsort(-bound)[:2]
+        hit, cosine = self.cosines(term, weight, part, best)
         least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
-        hit, cosine = self.cosines(term, weight, np.flatnonzero((bound > 0) & (bound >= least - 1e-9)))
+        bound[best] = 0
+        rest = np.flatnonzero((bound > 0) & (bound >= least - 1e-6))
+        if len(rest):
+            more = self.cosines(term, weight, part, rest)
+            hit, cosine = np.append(hit, more[0]), np.append(cosine, more[1])
         order = np.lexsort((hit, -cosine.round(9)))[:k]
         return hit[order], cosine[order]
 
@@ -176,8 +220,14 @@ class Examples:
         rows, row = np.unique(doc, return_inverse=True)
         weight = self.weights(row, term, count, len(rows))
         bounds = np.searchsorted(row, np.arange(len(rows) + 1))
-        for r, a, b in zip(rows, bounds, bounds[1:]):
-            near, cosine = self.nearest(term[a:b], weight[a:b], k)
+        rare = self.row[term] < 0
+        for i, (r, a, b) in enumerate(zip(rows, bounds, bounds[1:])):
+            if i % ROWS == 0:
+                n = min(ROWS, len(rows) - i)
+                these = slice(a, bounds[i + n])
+                parts = self.common_parts(row[these] - i, term[these], weight[these], n)
+            own = a + np.flatnonzero(rare[a:b])
+            near, cosine = self.nearest(term[own], weight[own], k, parts[i % ROWS])
             vote = self.worth[near] / (1.1 - cosine)
             scores[r] = (vote * self.toxic[near]).sum() / vote.sum() if len(near) else self.base
             evidence[r] = self.ids[near].tolist()
@@ -209,7 +259,7 @@ def toxicity_scores(
     toxic = chosen["toxic"].to_numpy() == 1
     rates = tuple(sizes.get(c, 0) / max(int((toxic == c).sum()), 1) for c in (0, 1))
     known_texts = chosen["doc_id"].to_numpy(), chosen["text"], toxic, rates
-    every = Examples(*known_texts, all_terms(chosen["text"], toxic), WIDE_BLOCK)
+    every = Examples(*known_texts, all_terms(chosen["text"], toxic), WIDE_BLOCK, COMMON)
     model = docs.sparkSession.sparkContext.broadcast((Examples(*known_texts), every))
 
     def run(batches):

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import corpus_pipeline
 from canopy.llm.decontamination import Limits, contaminated, question_and_answer
 from canopy.llm.queries import toxic_documents
 from canopy.llm.sharding import sharded, with_text_keys
-from canopy.llm.toxicity import Examples, toxicity_scores
+from canopy.llm.toxicity import Examples, all_terms, toxicity_scores
 from tests.conftest import data_dir
 from tests.llm import odd
 
@@ -35,6 +36,37 @@ def test_nearest_examples_equal_scoring_all(spark):
         assert np.allclose(cosine, np.sort(want)[::-1][:len(got)])
 
 
+def test_nearest_examples_equal_plain_tf_idf_of_the_texts():
+    r = random.Random(9)
+    word = lambda: r.choice(["the", "and", "of"]) if r.random() < 0.3 else f"{r.choice('abcd')}{r.randint(1000, 99999)}"
+    texts = [" ".join(word() for _ in range(r.randint(5, 60))) for _ in range(330)]
+    known, asked = texts[:300], [*texts[300:], None, "", "unseen"]
+    toxic = np.arange(300) % 2 == 0
+
+    def counts(t):
+        words = (t or "").split()
+        return Counter([*words, *((n, w[:n]) for w in words for n in range(4, 11) if len(w) >= n)])
+
+    uses = Counter(t for d in known for t in counts(d))
+    idf = {t: np.log(301 / (1 + n)) + 1 for t, n in uses.items()}
+
+    def vector(t):
+        v = {t: (1 + np.log(n)) * idf[t] for t, n in counts(t).items() if t in idf}
+        length = np.sqrt(sum(x * x for x in v.values()))
+        return {t: x / length for t, x in v.items()}
+
+    vectors = [vector(d) for d in known]
+    column = pa.array(known)
+    for common in (1.0, 0.1):
+        index = Examples(np.arange(300), column, toxic, (1.0, 1.0), all_terms(column, toxic), 32, common)
+        _, evidence = index.score(pa.array(asked), 7)
+        for t, got in zip(asked, evidence, strict=True):
+            q = vector(t)
+            cosine = np.array([sum(x * v.get(t, 0) for t, x in q.items()) for v in vectors])
+            assert len(got) == min(7, (cosine > 0).sum())
+            assert np.allclose(cosine[got], np.sort(cosine)[::-1][:len(got)], atol=1e-5)
+
+
 def test_held_out_toxicity(spark):
     labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
     rows = toxic_documents(spark, data_dir("sf0.1")).join(labels, "doc_id").where("held_out").toPandas()
