@@ -24,7 +24,7 @@ from canopy.llm.storage import stored
 
 STEMS = range(4, 11)
 BLOCK = 64
-WIDE_BLOCK = 256  # for all terms, whose bounds would take much memory
+WIDE_BLOCK = 512  # for all terms, whose bounds would take much memory
 COMMON = 0.1  # share of the examples above which a term of all terms is kept as a full row
 ROWS = 256  # texts whose common terms are looked up together
 
@@ -137,7 +137,8 @@ class Examples:
         self.most = np.zeros((len(self.idf), blocks), np.float32)
         # Where the postings of each term begin in each block.
         key = term[order] * (blocks + 1) + self.example // block
-        self.first = np.searchsorted(key, np.arange(len(self.idf) * (blocks + 1) + 1)).astype(np.int32)
+        self.first = np.zeros(len(self.idf) * (blocks + 1) + 1, np.int32)
+        np.cumsum(np.bincount(key, minlength=len(self.first) - 1), out=self.first[1:])
         np.maximum.at(self.most, (term[order], self.example // block), self.weight)
         self.block = np.arange(len(used)) // block
 
@@ -214,7 +215,15 @@ class Examples:
         return hit[order], cosine[order]
 
     def score(self, texts: pa.Array, k: int) -> tuple[np.ndarray, list[list[int]]]:
-        """Score and evidence of every text."""
+        """Score and evidence of every text, a slice at a time, as a text has thousands of terms."""
+        scores, evidence = [np.zeros(0)], []
+        for i, j in text.slices(text.text_bytes(texts)[1]):
+            some = self.score_slice(texts[i:j], k)
+            scores.append(some[0])
+            evidence += some[1]
+        return np.concatenate(scores), evidence
+
+    def score_slice(self, texts: pa.Array, k: int) -> tuple[np.ndarray, list[list[int]]]:
         scores, evidence = np.full(len(texts), self.base), [[] for _ in range(len(texts))]
         doc, term, count = self.counts(texts)
         rows, row = np.unique(doc, return_inverse=True)
