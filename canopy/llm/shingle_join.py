@@ -3,9 +3,10 @@
 Finding candidates. Members are ranked by how often they occur in all texts, the rarest
 first; the ranks come from a table of counts by hash, of fixed size. Two sets with Jaccard
 similarity of at least t share a t-th of the members of each, so the rarest member that they
-share is among the rarest 1 - t of both. Only sets that share such a member meet. The ranking
-decides how many sets meet, not which similar ones are found; with it, a passage that
-thousands of documents quote does not bring them together.
+share is among the rarest 1 - t of both. Sets are also banded by size, so that similar ones
+lie in one band or in two that adjoin. Only sets that share such a member in a band meet.
+Ranks and bands decide how many sets meet, not which similar ones are found; with them, a
+passage that thousands of documents quote does not bring them together.
 
 Comparing. Sets that may be linked, directly or through others, lie in one family. A
 family is cut into tiles of bounded size. In a tile, sets are compared in order of size
@@ -45,9 +46,24 @@ def cells(members: np.ndarray) -> np.ndarray:
 
 
 def meeting_keys(members: np.ndarray, uses: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest members of a set in order, one of which every similar set has among its own."""
-    shared = -(-percent * len(members) // 100)  # with any similar set, at least
-    return members[np.argsort(uses[cells(members)], kind="stable")[:len(members) - shared + 1]]
+    """Keys of a set, one of which every similar set has among its own.
+
+    In its own band, a set meets all sets that are no larger, under enough of its rarest
+    members for the smallest of them. In the next band it meets larger sets; these share
+    more with it, so fewer members do.
+    """
+    n = len(members)
+    if not n:
+        return members
+    width = np.log(100 / percent) + 1e-9  # of a band, in logarithms of sizes
+    band = int(np.log(n) / width)
+    larger = max(n, int(np.exp((band + 1) * width)))  # no set of the next band is smaller
+    shared = -(-percent * n // 100), -(-percent * (n + larger) // (100 + percent))
+    ranked = members[np.argsort(uses[cells(members)], kind="stable")]
+    return np.concatenate([
+        ranked[:max(n - least + 1, 0)] ^ np.uint64((band + i) * 0x9E3779B97F4A7C15 % 2**64)
+        for i, least in enumerate(shared)
+    ])
 
 
 def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
