@@ -31,8 +31,9 @@ from pyspark.sql import functions as F
 from canopy.llm import text
 from canopy.llm.storage import connected_components, stored
 
-CELLS = 22  # bits of a member's hash that name its cell in the table of counts
-PIECE = 14  # bits of a cell that name its place in a piece of the table
+CELLS = 25  # bits of a member's hash that name its cell in the table of counts
+PIECE = 17  # bits of a cell that name its place in a piece of the table
+MOST = 255  # sets are counted up to here
 WORDS_OF_BITS = 8  # 64-bit words of a set's bitmap
 TILE = 1_000_000  # members of all sets of a tile, about
 
@@ -50,7 +51,7 @@ def meeting_keys(members: np.ndarray, uses: np.ndarray, percent: int) -> np.ndar
 
     In its own band, a set meets all sets that are no larger, under enough of its rarest
     members for the smallest of them. In the next band it meets larger sets; these share
-    more with it, so fewer members do.
+    more with it, so fewer members do. A member that no other text has makes no key.
     """
     n = len(members)
     if not n:
@@ -59,9 +60,11 @@ def meeting_keys(members: np.ndarray, uses: np.ndarray, percent: int) -> np.ndar
     band = int(np.log(n) / width)
     larger = max(n, int(np.exp((band + 1) * width)))  # no set of the next band is smaller
     shared = -(-percent * n // 100), -(-percent * (n + larger) // (100 + percent))
-    ranked = members[np.argsort(uses[cells(members)], kind="stable")]
+    used = uses[cells(members)]
+    order = np.argsort(used, kind="stable")
+    ranked, alone = members[order], int((used < 2).sum())
     return np.concatenate([
-        ranked[:max(n - least + 1, 0)] ^ np.uint64((band + i) * 0x9E3779B97F4A7C15 % 2**64)
+        ranked[alone:max(n - least + 1, alone)] ^ np.uint64((band + i) * 0x9E3779B97F4A7C15 % 2**64)
         for i, least in enumerate(shared)
     ])
 
@@ -75,17 +78,18 @@ def shingle_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
 
 
 def member_uses(docs: DataFrame, n: int) -> np.ndarray:
-    """How many sets use the members of each cell, over all documents.
+    """How many sets use the members of each cell, over all documents, up to ``MOST``.
 
     Every task sends its counts in packed pieces, which are added up one by one.
     """
     pieces, size = 1 << (CELLS - PIECE), 1 << PIECE
 
     def count(batches):
-        uses = np.zeros(1 << CELLS, np.uint32)
+        uses = np.zeros(1 << CELLS, np.uint8)
         for b in batches:
             for members in shingle_sets(b["text"], n):
-                np.add.at(uses, cells(members), np.uint32(1))
+                used = cells(members)
+                uses[used] += uses[used] < MOST
         packed = [zlib.compress(u.tobytes(), 1) for u in uses.reshape(pieces, size)]
         yield pa.RecordBatch.from_arrays([pa.array(range(pieces), pa.int32()), pa.array(packed)], ["piece", "uses"])
 
@@ -93,18 +97,19 @@ def member_uses(docs: DataFrame, n: int) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for b in batches:
             for piece, packed in zip(b["piece"].to_pylist(), b["uses"], strict=True):
-                uses = np.frombuffer(zlib.decompress(packed.as_py()), np.uint32)
-                total[piece] = total.get(piece, np.zeros(size, np.int64)) + uses
-        packed = [np.minimum(u, 2**32 - 1).astype(np.uint32).tobytes() for u in total.values()]
+                uses = np.frombuffer(zlib.decompress(packed.as_py()), np.uint8)
+                both = uses + total.get(piece, np.zeros(size, np.uint16))
+                total[piece] = np.minimum(both, MOST).astype(np.uint16)
+        packed = [zlib.compress(u.astype(np.uint8).tobytes(), 1) for u in total.values()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(total, pa.int32()), pa.array(packed, pa.binary())], ["piece", "uses"]
         )
 
     schema = "piece int, uses binary"
     counted = docs.select(F.col("text").cast("string")).mapInArrow(count, schema)
-    uses = np.zeros((pieces, size), np.uint32)
-    for r in counted.repartition("piece").mapInArrow(add, schema).collect():
-        uses[r.piece] = np.frombuffer(r.uses, np.uint32)
+    uses = np.zeros((pieces, size), np.uint8)
+    for r in counted.repartition("piece").mapInArrow(add, schema).toLocalIterator():
+        uses[r.piece] = np.frombuffer(zlib.decompress(r.uses), np.uint8)
     return uses.ravel()
 
 
