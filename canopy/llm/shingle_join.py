@@ -34,6 +34,7 @@ from canopy.llm.storage import connected_components, stored
 CELLS = 25  # bits of a member's hash that name its cell in the table of counts
 PIECE = 17  # bits of a cell that name its place in a piece of the table
 MOST = 255  # sets are counted up to here
+FILTER = 1 << 27  # bits of the filter that finds documents to compare
 WORDS_OF_BITS = 8  # 64-bit words of a set's bitmap
 TILE = 1_000_000  # members of all sets of a tile, about
 
@@ -139,26 +140,44 @@ def shingled(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return sets
 
 
-def member_sets(docs: DataFrame, n: int) -> DataFrame:
-    """(family, name, members) of documents that carry a family and a set name."""
+def cell_filter(wanted: DataFrame) -> np.ndarray:
+    """One bit for every cell of ``wanted``; as large for any number of rows."""
+    words = wanted.groupBy(F.expr("cell div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(cell % 64 as int)))").alias("bits")
+    ).toArrow()
+    bits = np.zeros(FILTER // 64, np.uint64)
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def member_sets(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
+    """(family, name, members) of the documents in ``wanted`` (doc_id, family, name), written.
+
+    A filter of fixed size keeps the texts of most others from being read into sets, and
+    no text is shuffled. The join then decides, also between rows that repeat a doc_id.
+    """
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER)).alias("cell")
+    bits = docs.sparkSession.sparkContext.broadcast(cell_filter(wanted.select(cell)))
 
     def run(batches):
         for b in batches:
+            at = b["cell"].to_numpy().astype(np.uint64)
+            b = b.filter(pa.array((bits.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)) > 0))
             sets = list(shingle_sets(b["text"], n))
-            # Rows that repeat a doc_id may hold another text than the one that is meant.
-            names = b["name"].to_numpy()
-            right = [i for i, s in enumerate(sets) if len(s) and set_name(s).astype(np.int64) == names[i]]
-            b, sets = b.take(pa.array(right, pa.int64())), [sets[i] for i in right]
+            names = [set_name(s).astype(np.int64) if len(s) else 0 for s in sets]
             ends = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             flat = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [b["family"], b["name"], pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
-                ["family", "name", "members"],
+                [b["doc_id"], pa.array(names, pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))],
+                ["doc_id", "name", "members"],
             )
 
-    return docs.select("family", "name", "text").mapInArrow(
-        run, "family long, name long, members array<long>"
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    sets = texts.select("doc_id", "text", cell).mapInArrow(run, "doc_id long, name long, members array<long>")
+    members = stored(sets.where("size(members) > 0").join(wanted, ["doc_id", "name"]).select("family", "name", "members"))
+    bits.destroy()
+    return members
 
 
 def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -282,8 +301,7 @@ def similar_groups(
     families = connected_components(meets).withColumnsRenamed({"node": "name", "root": "family"})
     first = sets.where("n_shingles > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"))
     wanted = stored(families.join(first, "name").where("doc_id is not null"))
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = stored(member_sets(texts.join(wanted, "doc_id"), words))
+    members = member_sets(docs, wanted, words)
     links = links_in_families(members, percent, tile)
     roots = connected_components(links).withColumnsRenamed({"node": "name"})
     out = sets.select("doc_id", "n_shingles", "name").join(roots, "name", "left")
