@@ -1,8 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from canopy.llm import shingle_join
 from canopy.llm.shingle_join import similar_groups
 from tests.llm import odd
 
@@ -57,3 +59,13 @@ def test_empty_table_and_repeated_rows(spark):
     docs = odd.documents(spark, ["a b c d", "A b c d", "x"])
     got = sorted(map(tuple, similar_groups(docs.union(docs)).collect()))
     assert got == sorted([(0, 2, 0), (1, 2, 0), (2, 1, 2)] * 2)
+
+
+def test_keys_by_range_keep_their_sets():
+    r = np.random.default_rng(4)
+    keys = [r.integers(0, 1 << 64, n, np.uint64) for n in (5, 1, 200)]
+    rows = shingle_join.by_range([np.uint64(7), np.uint64(8), np.uint64(9)], keys, 6).to_pylist()
+    assert [x["part"] for x in rows] == list(range(6))
+    found = sorted((n, k % 2**64) for x in rows for n, k in zip(x["names"], x["keys"], strict=True))
+    assert found == sorted((7 + i, int(k)) for i, ks in enumerate(keys) for k in ks)
+    assert all((k % 2**64) * 6 >> 64 == x["part"] for x in rows for k in x["keys"])
