@@ -6,9 +6,11 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from canopy.llm import sharding
 from canopy.llm.decontamination import Limits, contaminated, question_and_answer
 from canopy.llm.queries import toxic_documents
 from canopy.llm.sharding import sharded, with_text_keys
+from canopy.llm.storage import stored
 from canopy.llm.toxicity import Examples, all_terms, toxicity_scores
 from tests.conftest import data_dir
 from tests.llm import odd
@@ -157,3 +159,13 @@ def test_pipeline_stages_take_effect(spark):
     assert 0 < kept.doc_id.nunique() < docs.count()
     assert kept.groupby("doc_id").size().max() <= 2
     assert kept.groupby("shard").size().agg(["min", "max"]).diff().iloc[-1] <= 1
+
+
+def test_texts_are_not_written_while_shards_are_found(spark, monkeypatch):
+    docs = stored(odd.documents(spark, [None, "", "a", "a"] + [f"t{i}" for i in range(50)]))
+    written = []
+    monkeypatch.setattr(sharding, "stored", lambda df: written.append(df.columns) or stored(df))
+    rows = corpus_pipeline.in_shards(spark, docs.union(docs).transform(stored), "").toPandas()
+    assert len(rows) == 108 and sorted(rows.doc_id) == sorted([*range(54)] * 2)
+    assert rows.groupby("shard").size().isin([2, 3]).all() and len(set(zip(rows.shard, rows.slot))) == 108
+    assert written and not any("text" in columns for columns in written)
