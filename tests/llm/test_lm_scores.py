@@ -78,3 +78,15 @@ def test_odd_rows(spark):
         assert len(rows) == 10 and rows.score.notna().all() and (rows.score < 0).all()
         assert sorted(rows.n_tokens) == [1] * 4 + [2] * 2 + [3] * 4
     assert lm_scores(odd.empty(spark), F.lit(True)).count() == 0
+
+
+def test_the_whole_of_a_long_text_is_learned(spark):
+    # Made up: both corpora have equal counts and differ only in their order after 20,000 characters.
+    start, held_out = "w " * 10_000, "aa aa aa bb bb " * 5
+    scores = []
+    for rest in ("aa aa aa bb bb " * 4000, "aa " * 12_000 + "bb " * 8000):
+        docs = odd.documents(spark, [start + rest, held_out])
+        found = {r.n_tokens: r for r in lm_scores(docs, F.length("text") > 100).collect()}
+        scores.append(found[26])
+    assert scores[0].base_score == scores[1].base_score
+    assert scores[0].score > scores[1].score + 1
