@@ -16,6 +16,9 @@ recomputed, and only its rows are returned:
 4. The resolver walks down the affected nodes only, from the sentinels and from
    the stored paths of their unaffected parents.
 
+A batch that is large for the state changes so much of it that ``rebuilt_state`` is cheaper:
+it walks the whole hierarchy once and tells on the way which paths changed.
+
 The stored state is only scanned and filtered by the IDs concerned, which Spark
 broadcasts while they are few: it is neither shuffled nor written again for a
 small batch.
@@ -26,11 +29,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canopy.functions.paths import CYCLIC
-from canopy.functions.sentinels import UNDEFINED, is_reserved
+from canopy.functions.paths import CYCLIC, path_status
+from canopy.functions.sentinels import ROOT, UNDEFINED, is_reserved
 from canopy.operators.changelog import lineage_diff
 from canopy.operators.edges import current_edges, seed_paths, valid_records
 from canopy.operators.resolve import (
+    CARRIED,
     DEFAULT_FANOUT,
     DEFAULT_MAX_DEPTH,
     checkpoint,
@@ -110,6 +114,47 @@ def changed_rows(
     return recomputed.unionByName(restated), lineage_diff(recomputed, old)
 
 
+def rebuilt_state(
+    state: DataFrame, batch: DataFrame, *, max_depth: int = DEFAULT_MAX_DEPTH, fanout: int = DEFAULT_FANOUT
+) -> DataFrame:
+    """All state rows after an edge batch, with column changed: whether path or status are new or differ.
+
+    Stored paths are neither read nor moved. A path differs if its node has another parent, was
+    cyclic or is new, or if its parent's path differs.
+    """
+    parent = F.when(F.col("parent_id") == F.col("child_id"), F.lit(UNDEFINED)).otherwise(F.col("parent_id"))
+    records = valid_records(batch)
+    none = lambda kind: F.lit(None).cast(kind)
+    new, old = "struct<seq:bigint,parent_id:string>", "struct<parent_id:string,seq:bigint,cyclic:boolean>"
+    stored = F.struct("parent_id", "seq", (F.col("status") == F.lit(CYCLIC)).alias("cyclic"))
+    parents = state.select("parent_id").unionByName(records.select("parent_id")).where(~is_reserved(F.col("parent_id")))
+    rows = (
+        state.select("node_id", stored.alias("old"), none(new).alias("new"), F.lit(False).alias("inner"))
+        .union(records.select("child_id", none(old), F.struct("seq", parent.alias("parent_id")), F.lit(False)))
+        .union(parents.distinct().select("parent_id", none(old), none(new), F.lit(True)))
+    )
+    found = rows.groupBy("node_id").agg(F.max("old").alias("old"), F.max("new").alias("new"), F.max("inner").alias("inner"))
+    newer = F.col("new").isNotNull() & (F.col("old.seq").isNull() | (F.col("new.seq") > F.col("old.seq")))
+    was_cyclic = F.coalesce("old.cyclic", F.lit(False))
+    nodes = found.select(
+        "node_id", "inner", was_cyclic.alias("was_cyclic"), F.col("old.parent_id").alias("old_parent"),
+        F.when(newer, F.col("new.parent_id")).otherwise(F.coalesce("old.parent_id", F.lit(UNDEFINED))).alias("parent_id"),
+        F.when(newer, F.col("new.seq")).otherwise(F.col("old.seq")).alias("seq"),
+    )
+    changed = F.col("was_cyclic") | F.col("old_parent").isNull() | (F.col("old_parent") != F.col("parent_id"))
+    nodes = checkpoint(nodes.withColumn("changed", changed).drop("old_parent"))
+    paths = propagate_paths(nodes, seed_paths(nodes, *CARRIED), max_depth=max_depth, fanout=fanout)
+    above = F.when(F.size("parents") == 0, F.lit(ROOT)).otherwise(F.element_at("parents", -1))
+    reached = paths.select("node_id", above.alias("parent_id"), "seq", "parents", path_status(F.col("parents")).alias("status"), "changed")
+    # Whatever is on or below a cycle has a parent that was not reached.
+    stuck = checkpoint(nodes.where("inner").select("node_id").join(paths.where("inner"), "node_id", "left_anti"))
+    cyclic = nodes.join(stuck.select(F.col("node_id").alias("parent_id")), "parent_id", "left_semi").select(
+        "node_id", "parent_id", "seq", none("array<string>").alias("parents"), F.lit(CYCLIC).alias("status"),
+        (~F.col("was_cyclic")).alias("changed"),
+    )
+    return reached.unionByName(cyclic)
+
+
 def apply_edges(state: DataFrame, batch: DataFrame, **limits: int) -> tuple[DataFrame, DataFrame]:
     """(new_state, changes) after applying an edge batch to a lineage state; see changed_rows."""
     rows, changes = changed_rows(state, batch, **limits)

@@ -43,6 +43,9 @@ DEFAULT_FANOUT = 100_000
 DEFAULT_MAX_DEPTH = 10_000
 # Levels walked one by one; what lies deeper is reached in steps of doubling length.
 WALKED_LEVELS = 15
+# Columns of nodes that their paths carry along: whether the node or one above it changed, and
+# whether it may have children.
+CARRIED = ("seq", "changed", "inner")
 # Columns of rows that hold only for a time: from since on, until before until (NULL: for good).
 PERIOD = ("since", "until")
 
@@ -64,7 +67,7 @@ def checkpoint(df: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = df.sparkSession
     path = path or step_dir(spark)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -86,16 +89,21 @@ def period_columns(df: DataFrame) -> list[str]:
     return [c for c in PERIOD if c in df.columns]
 
 
+def carried_columns(df: DataFrame) -> list[str]:
+    return list(CARRIED) if set(CARRIED) <= set(df.columns) else []
+
+
 def salted_children(nodes: DataFrame, heavy: DataFrame, partitions: int) -> DataFrame:
     """(parent_id, salt, node_id), hash-partitioned and sorted on (parent_id, salt).
 
     Kept so, it is neither shuffled nor sorted again by the join of each level.
     """
-    n = nodes.select("node_id", "parent_id", *period_columns(nodes)).join(heavy, "parent_id", "left")
+    more = period_columns(nodes) + carried_columns(nodes)
+    n = nodes.select("node_id", "parent_id", *more).join(heavy, "parent_id", "left")
     salt = F.when(F.col("n_salts").isNull(), F.lit(0)).otherwise(
         F.pmod(F.xxhash64("node_id"), F.col("n_salts")).cast("int")
     )
-    return n.select("parent_id", salt.alias("salt"), "node_id", *period_columns(nodes)).repartition(
+    return n.select("parent_id", salt.alias("salt"), "node_id", *more).repartition(
         partitions, "parent_id", "salt"
     ).sortWithinPartitions("parent_id", "salt")
 
@@ -105,14 +113,19 @@ def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFr
 
     Where rows have periods, a child has the path while both its parent and the parent's path hold.
     """
+    carried = carried_columns(frontier)
+    frontier = frontier.where("inner") if carried else frontier
     f = frontier.join(heavy.withColumnRenamed("parent_id", "node_id"), "node_id", "left")
     f = f.select(
         F.col("node_id").alias("parent_id"),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt"),
         "parents",
-        *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier)),
+        *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier) + carried[1:2]),
     )
     path = extend_path(F.col("parents"), F.col("parent_id")).alias("parents")
+    if carried:
+        changed = (F.col("changed") | F.col("path_changed")).alias("changed")
+        return children.join(f, ["parent_id", "salt"]).select("node_id", path, "seq", changed, "inner")
     if not period_columns(frontier):
         return children.join(f, ["parent_id", "salt"]).select("node_id", path)
     busy = checkpoint(busy_keys(frontier, "node_id")).withColumnRenamed("node_id", "parent_id")
@@ -143,6 +156,7 @@ def propagate_paths(
         read several times); the walk follows only these.
     seeds: (node_id, parents) of the nodes the walk starts from.
     Both may have the columns of PERIOD; then a node has a row for every stretch of a path.
+    Or both have the columns of CARRIED, which the result then has too.
     """
     spark = nodes.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -153,7 +167,7 @@ def propagate_paths(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        frontier = first = seeds.select("node_id", "parents", *period_columns(seeds))
+        frontier = first = seeds.select("node_id", "parents", *period_columns(seeds), *carried_columns(seeds))
         folder, depth = step_dir(spark), 0
         while True:
             frontier = checkpoint(expand(frontier, children, heavy), f"{folder}/{depth}")
@@ -181,13 +195,15 @@ def deeper_paths(nodes: DataFrame, reached: DataFrame, frontier: DataFrame, dept
     never do; they are left out as soon as they meet a node twice, or when all paths within
     the depth limit are complete.
     """
-    rest = nodes.select("node_id", "parent_id").join(reached, "node_id", "left_anti")
-    top = frontier.select(F.col("node_id").alias("parent_id"), F.col("parents").alias("above"))
+    carried = carried_columns(nodes)
+    own = F.col("changed") if carried else F.lit(False)
+    rest = nodes.select("node_id", "parent_id", own.alias("own")).join(reached, "node_id", "left_anti")
+    top = frontier.select(F.col("node_id").alias("parent_id"), F.col("parents").alias("above"), own.alias("higher"))
     # up is the node come to, NULL once the path is complete.
     paths = checkpoint(rest.join(top, "parent_id", "left").select(
         "node_id", F.when(F.col("above").isNull(), F.col("parent_id")).alias("up"),
         F.concat(F.coalesce("above", F.array().cast("array<string>")), F.array("parent_id")).alias("parents"),
-        F.lit(1).alias("steps"),
+        F.lit(1).alias("steps"), (F.col("own") | F.coalesce("higher", F.lit(False))).alias("changed"),
     ))
     length = 1
     while depth + length <= limit and not paths.where("up is not null").isEmpty():
@@ -195,6 +211,7 @@ def deeper_paths(nodes: DataFrame, reached: DataFrame, frontier: DataFrame, dept
         longer = below.join(paths.alias("on"), F.col("below.up") == F.col("on.node_id")).select(
             "below.node_id", "on.up", F.concat("on.parents", "below.parents").alias("parents"),
             (F.col("on.steps") + F.col("below.steps")).alias("steps"),
+            (F.col("on.changed") | F.col("below.changed")).alias("changed"),
         )
         paths = checkpoint(done.unionByName(
             longer.where(F.col("up").isNull() | (F.size(F.array_distinct("parents")) == F.size("parents")))
@@ -203,6 +220,8 @@ def deeper_paths(nodes: DataFrame, reached: DataFrame, frontier: DataFrame, dept
     done = paths.where("up is null")
     if not done.where(F.col("steps") > limit - depth).isEmpty():
         raise DepthLimitExceeded(TOO_DEEP.format(limit))
+    if carried:
+        return done.join(nodes.select("node_id", "seq", "inner"), "node_id").select("node_id", "parents", *CARRIED)
     return done.select("node_id", "parents")
 
 

@@ -7,7 +7,7 @@ Layout under one root folder:
 
 The state after a batch is the full state that its commit names, with the batch's own
 rows in place of older ones. A batch so writes what changed, and all rows only every
-``compact_every`` batches.
+``compact_every`` batches, or when it is large for the state.
 
 A batch is applied by reading the state of the last committed batch, writing its own
 partitions (over any leftovers of a failed attempt), and only then appending its commit
@@ -20,13 +20,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from canopy.operators.incremental import changed_rows, empty_state, merged
-from canopy.operators.resolve import resolve_state
+from canopy.operators.incremental import STATE_COLUMNS, changed_rows, empty_state, merged, rebuilt_state
 from canopy.session import remove_own_folder, temporary_steps
 from canopy.sources.schemas import LINEAGE, LINEAGE_STATE
 from canopy.streaming.commits import BatchCommits
 
 
+# A batch with more rows than this, and than this part of the state, is large.
+LARGE_ROWS = 1000
+LARGE_PART = 1 / 16
+
+
 class LineageStore:
     """Versioned lineage state with a changelog and a commit per batch.
 
@@ -87,9 +91,10 @@ class LineageStore:
     def _write(self, batch_id: int, edges: DataFrame, **resolve_opts) -> int:
         """Write the batch's state and changes; returns the batch that holds its full state."""
         ids, full = self.committed(), batch_id
-        if not ids:
-            # Nothing stored yet: a full resolution is the same update, without the diff.
-            rows, changes = resolve_state(edges, **resolve_opts), None
+        if not ids or self._is_large(edges):
+            rows = rebuilt_state(self.state(), edges, **resolve_opts)
+            changes = rows.where("changed").select(*LINEAGE.fieldNames())
+            rows = rows.select(*STATE_COLUMNS)
         else:
             rows, changes = changed_rows(self.state(), edges, **resolve_opts)
             last, base = self._versions()
@@ -98,12 +103,14 @@ class LineageStore:
             else:
                 full = base
                 rows = rows if last == base else merged(self._rows(last), rows)
-        rows.write.mode("overwrite").parquet(self.commits.partition("state", batch_id))
-        if changes is None:
-            changes = self._rows(batch_id).select(*LINEAGE.fieldNames())
-        changes.write.mode("overwrite").parquet(self.commits.partition("changes", batch_id))
+        for name, table in (("state", rows), ("changes", changes)):
+            table.write.mode("overwrite").option("compression", "zstd").parquet(self.commits.partition(name, batch_id))
         return full
 
+    def _is_large(self, edges: DataFrame) -> bool:
+        n = edges.count()
+        return n > LARGE_ROWS and n > LARGE_PART * self._rows(self._versions()[1]).count()
+
     def _remove_old_versions(self) -> None:
         if self.keep_versions is None:
             return

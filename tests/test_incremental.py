@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from canopy.operators.incremental import apply_edges, empty_state
+from canopy.operators.incremental import apply_edges, empty_state, rebuilt_state
 from canopy.operators.resolve import resolve_lineage
 from canopy.plans.store import LineageStore
 from canopy.session import new_work_dir
@@ -82,3 +82,19 @@ def test_store_skips_committed_batches(spark):
     assert as_dict(store.lineage()) == {"a": (), "b": ("a",), "c": ()}
     log = store.changelog()
     assert sorted((r.batch_id, r.node_id) for r in log.collect()) == [(0, "a"), (0, "b"), (0, "c"), (1, "c")]
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_rebuilding_equals_updating(spark, seed):
+    rng = random.Random(seed)
+    chain = [(f"c{i}", f"c{i - 1}" if i else ROOT) for i in range(25)]  # deeper than the levels walked one by one
+    pairs, state = chain + _random_log(rng) + [("c20", "n1"), ("c3", "n2")], empty_state(spark)
+    for a, b in ((0, 30), (30, 50), (50, len(pairs))):
+        batch = edge_log(spark, pairs[a:b], start=a + 1)
+        rows = rebuilt_state(state, batch).collect()
+        state, changes = apply_edges(state, batch)
+        state = state.checkpoint()
+        own = lambda r: (r.node_id, r.parents, r.status)
+        assert sorted(map(str, ((*own(r), r.parent_id, r.seq) for r in rows))) == sorted(
+            map(str, ((*own(r), r.parent_id, r.seq) for r in state.collect())))
+        assert sorted(map(str, map(own, (r for r in rows if r.changed)))) == sorted(map(str, map(own, changes.collect())))
