@@ -46,8 +46,9 @@ WALKED_LEVELS = 15
 # Columns of nodes that their paths carry along: whether the node or one above it changed, and
 # whether it may have children.
 CARRIED = ("seq", "changed", "inner")
-# Columns of rows that hold only for a time: from since on, until before until (NULL: for good).
-PERIOD = ("since", "until")
+# Columns of rows that hold only for a time: from since on, until before until (NULL: for good),
+# and whether the node appeared with the row.
+PERIOD = ("since", "until", "appeared")
 
 
 TOO_DEEP = "paths are longer than max_depth={}; raise the limit to resolve them"
@@ -120,7 +121,7 @@ def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFr
         F.col("node_id").alias("parent_id"),
         F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt"),
         "parents",
-        *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier) + carried[1:2]),
+        *(F.col(c).alias(f"path_{c}") for c in period_columns(frontier)[:2] + carried[1:2]),
     )
     path = extend_path(F.col("parents"), F.col("parent_id")).alias("parents")
     if carried:
@@ -132,15 +133,18 @@ def expand(frontier: DataFrame, children: DataFrame, heavy: DataFrame) -> DataFr
     hot = not busy.isEmpty()
     below = children.join(f.join(busy, "parent_id", "left_anti") if hot else f, ["parent_id", "salt"])
     since, until = F.greatest("since", "path_since"), F.least("until", "path_until")
-    found = below.where(until.isNull() | (since < until)).select("node_id", path, since.alias("since"), until.alias("until"))
+    appeared = (F.col("appeared") & (F.col("since") >= F.col("path_since"))).alias("appeared")
+    found = below.where(until.isNull() | (since < until)).select(
+        "node_id", path, since.alias("since"), until.alias("until"), appeared)
     if not hot:
         return found
     # Where a parent's path changed often, its children are joined to it by time as well.
     above = frontier.withColumnRenamed("node_id", "parent_id").join(busy, "parent_id", "left_semi")
     held = children.drop("salt").join(busy, "parent_id", "left_semi")
     pairs = overlaps_in_cells(held, above, "parent_id").select(
-        "left.node_id", "right.parents", "left.parent_id", "since", "until")
-    return found.unionByName(pairs.select("node_id", path, "since", "until"))
+        "left.node_id", "right.parents", "left.parent_id", "since", "until",
+        (F.col("left.appeared") & (F.col("left.since") == F.col("since"))).alias("appeared"))
+    return found.unionByName(pairs.select("node_id", path, *PERIOD))
 
 
 def propagate_paths(

@@ -51,3 +51,12 @@ def test_parents_that_changed_often_are_joined_by_time(spark, monkeypatch):
     plain = sorted(map(repr, history.path_history(changes).collect()))
     monkeypatch.setattr(resolve, "busy_keys", lambda rows, key: periods.busy_keys(rows, key, 1))
     assert sorted(map(repr, history.path_history(changes).collect())) == plain
+
+
+def test_paths_are_not_shuffled_once_the_walk_has_written_them(spark):
+    log = spark.createDataFrame(list(_log(22)), "at long, seq long, child_id string, parent_id string")
+    rows = history.path_history(checkpoint(history.parent_changes(log)))
+    steps = rows._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    shuffling = [s for s in steps if any(kind in s for kind in ("Aggregate", "Window", "Join"))]
+    # Times without a path are told from narrow rows, so nothing is grouped or compared by path.
+    assert shuffling and not any("parents" in s for s in shuffling)
