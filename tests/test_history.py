@@ -53,6 +53,14 @@ def test_parents_that_changed_often_are_joined_by_time(spark, monkeypatch):
     assert sorted(map(repr, history.path_history(changes).collect())) == plain
 
 
+def test_nodes_with_many_records_are_put_in_order_by_runs(spark, monkeypatch):
+    log = spark.createDataFrame(list(_log(60)), "at long, seq long, child_id string, parent_id string")
+    columns = ["node_id", "at", "until", "seq", "parent_id", "old_parent"]
+    plain = sorted(map(repr, history.parent_changes(log, run_width=4).select(columns).collect()))
+    monkeypatch.setattr(history, "MANY", 8)
+    assert sorted(map(repr, history.parent_changes(log, run_width=4).select(columns).collect())) == plain
+
+
 def test_paths_are_not_shuffled_once_the_walk_has_written_them(spark):
     log = spark.createDataFrame(list(_log(22)), "at long, seq long, child_id string, parent_id string")
     rows = history.path_history(checkpoint(history.parent_changes(log)))
