@@ -183,3 +183,13 @@ def test_feed_delivers_committed_batches_once(spark):
     _run(start)
     _run(start)
     assert [tuple(r) for r in feed.delivered_changes(spark, out).collect()] == [(2, "b", ["a"], "rooted")]
+
+
+def test_latest_child_sets_are_neither_sorted_nor_aggregated(spark, tmp_path):
+    store = transitions.PairStore(spark, str(tmp_path / "sets"))
+    for batch_id, rows in enumerate([[(1, "a", "p"), (2, "b", "p"), (3, "c", "q")], [(4, "b", "q")]]):
+        store.apply(batch_id, spark.createDataFrame(rows, "seq long, child_id string, parent_id string"))
+    found = store.latest_sets()
+    assert {r.parent_id: r.children for r in found.collect()} == {"p": ["a"], "q": ["b", "c"], "__undefined__": []}
+    steps = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in steps and "max_by(children" not in steps
