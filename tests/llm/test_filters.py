@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -38,6 +39,18 @@ def test_nearest_examples_equal_scoring_all(spark):
         assert np.allclose(cosine, np.sort(want)[::-1][:len(got)])
 
 
+def test_making_an_index_takes_little_more_memory_than_the_index():
+    r = random.Random(5)
+    texts = pa.array([" ".join(str(r.randrange(10**9)) for _ in range(400)) for _ in range(400)])  # made-up words
+    toxic = np.arange(400) % 2 == 0
+    terms = all_terms(texts, toxic)
+    tracemalloc.start()
+    index = Examples(np.arange(400), texts, toxic, (1.0, 1.0), terms, 512)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3.5 * sum(v.nbytes for v in vars(index).values() if isinstance(v, np.ndarray))
+
+
 def test_nearest_examples_equal_plain_tf_idf_of_the_texts():
     r = random.Random(9)
     word = lambda: r.choice(["the", "and", "of"]) if r.random() < 0.3 else f"{r.choice('abcd')}{r.randint(1000, 99999)}"
